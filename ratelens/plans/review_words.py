@@ -201,11 +201,6 @@ def _words(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = LABELS)
     return clean_words(t.reviews, t.stopwords, keep)
 
 
-def run_review_clean_words(spark, tables_dir):
-    t = Tables(spark, tables_dir)
-    return review_clean_words(t.reviews, t.stopwords)
-
-
 def run_frequent_words(spark, tables_dir):
     return frequent_words(_words(spark, tables_dir, ()))
 
@@ -218,10 +213,6 @@ def run_top_negative_words(spark, tables_dir):
     return top_negative_words(_words(spark, tables_dir, ("category", "sentiment")))
 
 
-def run_top_related_words(spark, tables_dir):
-    return top_related_words(_words(spark, tables_dir, ("category",)))
-
-
 def run_words_preview(spark, tables_dir):
     return words_preview(_words(spark, tables_dir))
 

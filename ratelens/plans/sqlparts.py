@@ -55,3 +55,12 @@ CLEAN_WORDS = """words AS (
        unnest(string_split(regexp_replace(lower(r.review),
               '[0-9,.&@!%+/\\\\?'':()>^~*#=\\[\\]{}"-]', '', 'g'), ' ')) AS w(word)
   WHERE w.word <> '' AND w.word NOT IN (SELECT word FROM stopwords))"""
+
+
+def two_decimals(total: str, n: str) -> str:
+    """total / n printed with two decimals, half rounded up.
+
+    Exact for sums of half-point ratings: 200 * total is then a whole number.
+    """
+    return (f"printf('%.2f', CAST((CAST(round(200 * ({total})) AS BIGINT) + ({n})) "
+            f"// (2 * ({n})) AS DOUBLE) / 100)")

@@ -16,6 +16,17 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+# For streams with large state (the seen positions of the de-duplicating
+# stream grow with the input) pass this as ``extra`` when building the
+# session: state then lives in RocksDB off the JVM heap. It must be chosen
+# before a query's first run; a checkpoint keeps the provider it started with.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

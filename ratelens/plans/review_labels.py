@@ -115,6 +115,25 @@ def review_data_quality(reviews: DataFrame) -> DataFrame:
     return wide.unpivot([], list(QUALITY_CHECKS), "check", "n_rows")
 
 
+def repeated_review_texts(reviews: DataFrame) -> DataFrame:
+    """Review texts found on two or more rows, with rows, lines, ids and first line.
+
+    Texts are grouped exactly as written; the hash aggregate keeps one small
+    buffer per text and task, so a text repeated on a third of all rows
+    still moves only one row per task.
+    """
+    return (reviews.where(F.col("review").isNotNull() & (F.col("review") != ""))
+            .groupBy("review").agg(F.count(F.lit(1)).alias("n_rows"),
+                                   F.count_distinct("line_no").alias("n_lines"),
+                                   F.count_distinct("id").alias("n_ids"),
+                                   F.min("line_no").alias("first_line"))
+            .where(F.col("n_rows") >= 2))
+
+
+def run_repeated_review_texts(spark, tables_dir):
+    return repeated_review_texts(Tables(spark, tables_dir).reviews)
+
+
 def run_review_count_by_category(spark, tables_dir):
     return review_count_by_category(Tables(spark, tables_dir).reviews)
 
@@ -195,3 +214,7 @@ REVIEW_DATA_QUALITY_SQL = f"""WITH t AS (SELECT
 SELECT "check", n_rows FROM t UNPIVOT (n_rows FOR "check" IN (null_id, null_review, blank_review, untidy_sentiment,
   null_sentiment, untidy_category, null_category, untidy_aspect, null_aspect, copied_line,
   repeated_id))"""
+
+REPEATED_REVIEW_TEXTS_SQL = """SELECT review, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines,
+       count(DISTINCT id) AS n_ids, min(line_no) AS first_line
+FROM reviews WHERE review IS NOT NULL AND review <> '' GROUP BY review HAVING count(*) >= 2"""

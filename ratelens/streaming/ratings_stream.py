@@ -17,8 +17,8 @@ from ratelens.plans.movie_stats import attach_titles
 from ratelens.plans.rating_insights import SECONDS_PER_DAY
 from ratelens.session import scratch_path
 from ratelens.sources.tables import RATINGS_SCHEMA, Tables
-from ratelens.streaming.runner import (file_stream, read_changelog, run_append,
-                                       run_changelog_aggregate, single_file_source)
+from ratelens.streaming.runner import (file_stream, read_changelog, stream_append,
+                                       stream_changelog_aggregate, single_file_source)
 
 # Rating lines may arrive up to 60 days after their neighbours; state for a
 # day is kept until the stream's event time has moved this far past it.
@@ -34,8 +34,8 @@ def ingest_ratings(spark: SparkSession, source: str, checkpoint: str, ratings_ta
     restart resumes exactly where each stopped.
     """
     lines = file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    run_append(spark, counted_ratings(lines), f"{checkpoint}/valid", ratings_table)
-    run_append(spark, invalid_rating_lines(lines), f"{checkpoint}/rejected", quarantine_table)
+    stream_append(spark, counted_ratings(lines), f"{checkpoint}/valid", ratings_table)
+    stream_append(spark, invalid_rating_lines(lines), f"{checkpoint}/rejected", quarantine_table)
 
 
 def stream_movie_stats(spark: SparkSession, source: str, checkpoint: str, table: str,
@@ -45,7 +45,7 @@ def stream_movie_stats(spark: SparkSession, source: str, checkpoint: str, table:
     lines = file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
     agg = (counted_ratings(lines).groupBy("movie_id")
            .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")))
-    run_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
+    stream_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
 
 
 def movie_stats_result(spark: SparkSession, table: str, movies: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def stream_daily_counts(spark: SparkSession, source: str, checkpoint: str, table
            .select(F.date_from_unix_date(
                F.floor(F.col("any_ts") / SECONDS_PER_DAY).cast("int")).alias("day"),
                "rating_sum", "n_ratings"))
-    run_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
+    stream_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
 
 
 def daily_counts_result(spark: SparkSession, table: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_dedup_lines(spark: SparkSession, source: str, checkpoint: str, table:
     """Append each (source_file, line_no) once; positions seen are kept in
     state across restarts, so a late re-delivery is still dropped."""
     lines = file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    run_append(spark, lines.dropDuplicates(["source_file", "line_no"]), checkpoint, table,
+    stream_append(spark, lines.dropDuplicates(["source_file", "line_no"]), checkpoint, table,
                state_partitions)
 
 

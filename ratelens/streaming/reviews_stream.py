@@ -10,7 +10,7 @@ from ratelens.plans import sqlparts as S
 from ratelens.plans.review_words import clean_words
 from ratelens.sources.tables import REVIEWS_SCHEMA, Tables
 from ratelens.streaming.ratings_stream import _parts, _state_partitions
-from ratelens.streaming.runner import (file_stream, read_changelog, run_changelog_aggregate,
+from ratelens.streaming.runner import (file_stream, read_changelog, stream_changelog_aggregate,
                                        single_file_source)
 
 
@@ -20,7 +20,7 @@ def stream_word_counts(spark: SparkSession, source: str, stopwords: DataFrame, c
     """Running counts of cleaned, stop-word-free words (stream-static anti join)."""
     reviews = file_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger)
     agg = clean_words(reviews, stopwords, ()).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    run_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
+    stream_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
 
 
 def stream_label_counts(spark: SparkSession, source: str, checkpoint: str, table: str,
@@ -30,7 +30,7 @@ def stream_label_counts(spark: SparkSession, source: str, checkpoint: str, table
     reviews = file_stream(spark, source, REVIEWS_SCHEMA, max_files_per_trigger)
     agg = (reviews.groupBy("category", tidy_label("sentiment").alias("sentiment"))
            .agg(F.count(F.lit(1)).alias("n_rows")))
-    run_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
+    stream_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
 
 
 def run_review_word_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

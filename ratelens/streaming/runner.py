@@ -70,8 +70,8 @@ def read_changelog(spark: SparkSession, path: str, keys: list[str], schema: str)
     return latest_per_key(changes, keys, order="batch_id").drop("batch_id")
 
 
-def run_changelog_aggregate(spark: SparkSession, aggregated: DataFrame, checkpoint: str,
-                            table: str, state_partitions: int | None = None) -> None:
+def stream_changelog_aggregate(spark: SparkSession, aggregated: DataFrame, checkpoint: str,
+                               table: str, state_partitions: int | None = None) -> None:
     """Run a streaming aggregate in update mode into a changelog table."""
     run_until_done(spark, lambda: (
         aggregated.writeStream.outputMode("update")
@@ -80,8 +80,8 @@ def run_changelog_aggregate(spark: SparkSession, aggregated: DataFrame, checkpoi
         .trigger(availableNow=True).start()), state_partitions)
 
 
-def run_append(spark: SparkSession, stream: DataFrame, checkpoint: str, table: str,
-               state_partitions: int | None = None) -> None:
+def stream_append(spark: SparkSession, stream: DataFrame, checkpoint: str, table: str,
+                  state_partitions: int | None = None) -> None:
     """Run a stream in append mode into a Parquet table (exactly once via the sink log)."""
     run_until_done(spark, lambda: (
         stream.writeStream.outputMode("append").format("parquet")

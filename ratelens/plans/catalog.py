@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratelens.functions.numeric import (age_band, is_finite_decimal, parse_decimal,
-                                        parse_whole_number, rating_problem)
+from ratelens.functions.numeric import (age_band, is_finite_decimal, parse_whole_number,
+                                        rating_problem)
 from ratelens.functions.text import trim_ctrl
 from ratelens.operators.latest import latest_per_key
 from ratelens.operators.multivalue import split_items
@@ -38,7 +38,7 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
             .where(is_finite_decimal("rating"))
             .select(trim_ctrl("user_id").alias("user_id"),
                     trim_ctrl("movie_id").alias("movie_id"),
-                    parse_decimal("rating").alias("rating"),
+                    trim_ctrl("rating").try_cast("double").alias("rating"),
                     "ts", "source_file", "line_no"))
 
 
@@ -124,30 +124,51 @@ def orphan_rating_keys(ratings: DataFrame, movies: DataFrame, users: DataFrame)
 
 
 def rating_file_audit(ratings: DataFrame) -> DataFrame:
-    """Per rating file: rows, valid and invalid ratings, copies, null times, time range."""
+    """Per rating file: rows, valid and invalid ratings, copies, null times, time range.
+
+    Rows are first aggregated per file position, then per file, so the
+    number of distinct positions is a plain count of the first level and no
+    row is duplicated for a distinct aggregate.
+    """
     valid = is_finite_decimal("rating")
-    return (ratings.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(valid).alias("n_valid"),
-        F.count_if(~valid).alias("n_invalid"),
-        (F.count(F.lit(1)) - F.count_distinct("line_no")).alias("n_copies"),
-        F.count_if(F.col("ts").isNull()).alias("n_null_ts"),
-        F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")))
+    per_line = ratings.groupBy("source_file", "line_no").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(valid).alias("v"),
+        F.count_if(F.col("ts").isNull()).alias("z"),
+        F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    return (per_line.groupBy("source_file").agg(
+        F.sum("n").alias("n_rows"), F.sum("v").alias("n_valid"),
+        (F.sum("n") - F.sum("v")).alias("n_invalid"),
+        (F.sum("n") - F.count(F.lit(1))).alias("n_copies"),
+        F.sum("z").alias("n_null_ts"), F.min("lo").alias("min_ts"), F.max("hi").alias("max_ts")))
+
+
+# Lines per block of the blocked running maximum in out_of_order_rating_lines.
+ORDER_BLOCK_LINES = 1 << 20
 
 
-def out_of_order_rating_lines(ratings: DataFrame) -> DataFrame:
+def out_of_order_rating_lines(ratings: DataFrame, block_lines: int = ORDER_BLOCK_LINES) -> DataFrame:
     """Lines whose time is older than some earlier line of the same file.
 
-    A running maximum over each file in line order. The window is partitioned
-    by file, so a single file is ordered in one task; the sort spills, and
-    only positions with a time take part.
+    prior_max_ts is a running maximum in line order. A window over a whole
+    file would put the file in one task, so lines are cut into blocks of
+    ``block_lines``: the maximum of every earlier block is carried in from a
+    small per-block table, and the running maximum inside a block is a
+    window over that block alone.
     """
     positions = (ratings.where(F.col("ts").isNotNull())
                  .select("source_file", "line_no", "ts")
-                 .dropDuplicates(["source_file", "line_no"]))
-    earlier = (Window.partitionBy("source_file").orderBy("line_no")
+                 .dropDuplicates(["source_file", "line_no"])
+                 .withColumn("_block", F.floor(F.col("line_no") / block_lines)))
+    carry = (positions.groupBy("source_file", "_block").agg(F.max("ts").alias("_block_max"))
+             .withColumn("_carry", F.max("_block_max").over(
+                 Window.partitionBy("source_file").orderBy("_block")
+                 .rowsBetween(Window.unboundedPreceding, -1)))
+             .select("source_file", "_block", "_carry"))
+    earlier = (Window.partitionBy("source_file", "_block").orderBy("line_no")
                .rowsBetween(Window.unboundedPreceding, -1))
-    return (positions.withColumn("prior_max_ts", F.max("ts").over(earlier))
+    running = positions.withColumn("_inside", F.max("ts").over(earlier))
+    return (running.join(carry, ["source_file", "_block"])
+            .withColumn("prior_max_ts", F.greatest("_carry", "_inside"))
             .where(F.col("ts") < F.col("prior_max_ts"))
             .select("source_file", "line_no", "ts", "prior_max_ts",
                     (F.col("prior_max_ts") - F.col("ts")).alias("lag_seconds")))

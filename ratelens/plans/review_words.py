@@ -11,10 +11,10 @@ group inside each task (WindowGroupLimit) before the second.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import text_words, tidy_label
+from ratelens.functions.text import WORD_SEPARATOR, clean_text, tidy_label
 from ratelens.operators.topn import top_n_per_group
 from ratelens.plans import sqlparts as S
 from ratelens.sources.tables import Tables
@@ -24,7 +24,9 @@ LABELS = ("category", "aspect", "sentiment")
 
 def review_tokens(reviews: DataFrame, keep: tuple[str, ...] = LABELS) -> DataFrame:
     """One row per word of each cleaned review, before stop-word removal."""
-    return reviews.select(F.explode(text_words("review")).alias("word"), *keep)
+    pieces = F.split(clean_text("review"), WORD_SEPARATOR)
+    return (reviews.select(F.explode(pieces).alias("word"), *keep)
+            .where(F.col("word") != ""))
 
 
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -38,22 +40,18 @@ def clean_words(reviews: DataFrame, stopwords: DataFrame,
     return remove_stopwords(review_tokens(reviews, keep), stopwords)
 
 
-def stopword_array(stopwords: DataFrame) -> Column:
-    """The stop-word list as one array value, computed once as a scalar subquery."""
-    return stopwords.select(F.array_distinct(F.collect_list("word"))).scalar()
+def review_word_lists(reviews: DataFrame, stopwords: DataFrame, key: str = "line_no") -> DataFrame:
+    """(key, words): each review's kept words in text order, one row per key.
 
-
-def with_kept_words(reviews: DataFrame, stopwords: DataFrame, name: str = "w") -> DataFrame:
-    """Add ``name``: each review's cleaned words in order, stop words removed.
-
-    Used where word order or per-review length matters: the filter runs
-    inside the row against the list (one scalar value for the whole query),
-    so nothing is shuffled to put the words of a review back together.
+    The stop-word anti join is broadcast, so a review's words stay in its
+    task and the per-review list is completed by partial aggregation there.
     """
-    return (reviews.withColumn("_stops", stopword_array(stopwords))
-            .withColumn(name, F.filter(text_words("review"),
-                                       lambda w: ~F.array_contains(F.col("_stops"), w)))
-            .drop("_stops"))
+    pieces = F.split(clean_text("review"), WORD_SEPARATOR)
+    tokens = (reviews.select(key, F.posexplode(pieces).alias("pos", "word"))
+              .where(F.col("word") != ""))
+    return (remove_stopwords(tokens, stopwords).groupBy(key)
+            .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_pw"))
+            .select(key, F.col("_pw.word").alias("words")))
 
 
 def review_clean_words(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -119,12 +117,22 @@ def review_word_tfidf_by_category(words: DataFrame, n: int = 5) -> DataFrame:
 def review_bigrams_by_category(reviews: DataFrame, stopwords: DataFrame, n: int = 5) -> DataFrame:
     """Per category, the ``n`` most frequent pairs of adjacent kept words.
 
-    Stop words are removed inside each review's word array and the rest
-    close up, then neighbours are zipped, all within the row.
+    Words keep their position in the review; stop words are dropped by the
+    broadcast anti join, which leaves the words of a review in its task.
+    Collecting (position, word) per review therefore completes inside the
+    task (partial aggregation), the shuffle carries one array per review,
+    and neighbours are zipped inside that array.
     """
-    with_words = with_kept_words(reviews, stopwords).select("category", "w")
+    pieces = F.split(clean_text("review"), WORD_SEPARATOR)
+    tokens = (reviews.withColumn("_row", F.monotonically_increasing_id())
+              .select("_row", "category", F.posexplode(pieces).alias("pos", "word"))
+              .where(F.col("word") != ""))
+    kept = remove_stopwords(tokens, stopwords)
+    per_review = (kept.groupBy("_row", "category")
+                  .agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_pw"))
+                  .select("category", F.col("_pw.word").alias("w")))
     pairs = F.greatest(F.size("w") - 1, F.lit(0))
-    bigrams = with_words.select(
+    bigrams = per_review.select(
         "category",
         F.explode(F.zip_with(F.slice("w", 1, pairs), F.slice("w", 2, pairs),
                              lambda a, b: F.concat(a, F.lit(" "), b))).alias("bigram"))
@@ -178,9 +186,21 @@ def word_document_frequency(words: DataFrame) -> DataFrame:
 
 
 def review_length_stats(reviews: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """Per raw category: rows, rows without words, mean and largest word count."""
-    lengths = with_kept_words(reviews, stopwords).select(
-        "category", F.size("w").alias("n_words"))
+    """Per raw category: rows, rows without words, mean and largest word count.
+
+    Every review row keeps at least one (possibly null) token through an
+    outer explode, and stop words are flagged by a broadcast left join rather
+    than removed, so reviews made only of stop words keep a row. Tokens stay
+    in their task, so counting per review completes inside each task and
+    only one row per review is shuffled.
+    """
+    pieces = F.split(clean_text("review"), WORD_SEPARATOR)
+    tokens = (reviews.withColumn("_row", F.monotonically_increasing_id())
+              .select("_row", "category", F.explode_outer(pieces).alias("word")))
+    stops = stopwords.select("word").distinct().withColumn("_stop", F.lit(True))
+    flagged = tokens.join(stops, "word", "left")
+    kept = F.when((F.col("word") != "") & F.col("_stop").isNull(), 1)
+    lengths = flagged.groupBy("_row", "category").agg(F.count(kept).alias("n_words"))
     return lengths.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_reviews"),
         F.count_if(F.col("n_words") == 0).alias("n_empty"),

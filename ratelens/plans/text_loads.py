@@ -1,9 +1,10 @@
 """Loading the original delimited text formats.
 
 The rating programs read comma-and-space text files (``user, movie, rating,
-ts``) and a one-word-per-line stop-word list. These jobs write the given
-tables in those formats and load them back with the text readers, so the
-readers' splitting, trimming and short-line rules run over whole tables.
+ts``) and a one-word-per-line stop-word list. ``write_rating_text`` writes
+ratings in that format; ``load_rating_text`` and ``load_word_list`` read
+such files back with the text readers' splitting, trimming and short-line
+rules.
 """
 
 from __future__ import annotations
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 
 from ratelens.functions.format import delimited_line
 from ratelens.plans.catalog import counted_ratings
-from ratelens.session import scratch_path
-from ratelens.sources.tables import Tables
 from ratelens.sources.text_files import scan_delimited_text, scan_word_list, write_lines
 
 RATING_TEXT_FIELDS = ("user_id", "movie_id", "rating", "ts")
@@ -39,13 +38,6 @@ def load_rating_text(spark: SparkSession, paths) -> DataFrame:
     return counted_ratings(typed).select("user_id", "movie_id", "rating", "ts")
 
 
-def run_rating_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = scratch_path(spark, "rating_text")
-    write_rating_text(Tables(spark, tables_dir).ratings, path)
-    return load_rating_text(spark, path)
-
-
-def run_stopword_list_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = scratch_path(spark, "stopword_text")
-    write_lines(Tables(spark, tables_dir).stopwords, "word", path)
-    return scan_word_list(spark, path)
+def load_word_list(spark: SparkSession, paths) -> DataFrame:
+    """A one-entry-per-line word list, entries kept exactly as written."""
+    return scan_word_list(spark, paths)

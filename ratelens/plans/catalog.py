@@ -174,15 +174,31 @@ def out_of_order_rating_lines(ratings: DataFrame, block_lines: int = ORDER_BLOCK
                     (F.col("prior_max_ts") - F.col("ts")).alias("lag_seconds")))
 
 
-def movie_catalog_versions(movies: DataFrame) -> DataFrame:
-    """Every catalogue line as a version of its movie, marking the current one."""
-    keyed = movies.withColumn("movie_id", trim_ctrl("movie_id"))
-    by_line = Window.partitionBy("movie_id").orderBy("line_no")
-    nxt = F.lead("line_no").over(by_line)
-    return keyed.select(
-        "movie_id", F.row_number().over(by_line).cast("int").alias("version"),
-        "title", "genres", F.col("line_no").alias("valid_from_line"),
-        nxt.alias("valid_to_line"), nxt.isNull().alias("is_current"))
+def movie_catalog_versions(movies: DataFrame, block_lines: int = ORDER_BLOCK_LINES) -> DataFrame:
+    """Every catalogue line as a version of its movie, marking the current one.
+
+    version is 1 + the number of earlier lines of the same id, and
+    valid_to_line the next line of the same id. Lines are cut into blocks of
+    ``block_lines`` so that no window spans more than one block of one id:
+    counts and first lines of earlier and later blocks come from a small
+    per-(id, block) table, so an id listed very often is spread over tasks.
+    """
+    keyed = (movies.withColumn("movie_id", trim_ctrl("movie_id"))
+             .withColumn("_block", F.floor(F.col("line_no") / block_lines)))
+    by_block = Window.partitionBy("movie_id").orderBy("_block")
+    blocks = (keyed.groupBy("movie_id", "_block")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("line_no").alias("_first"))
+              .select("movie_id", "_block",
+                      F.coalesce(F.sum("_n").over(by_block.rowsBetween(
+                          Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                      F.lead("_first").over(by_block).alias("_next_first")))
+    in_block = Window.partitionBy("movie_id", "_block").orderBy("line_no")
+    nxt = F.coalesce(F.lead("line_no").over(in_block), F.col("_next_first"))
+    return (keyed.join(blocks, ["movie_id", "_block"])
+            .select("movie_id",
+                    (F.col("_before") + F.row_number().over(in_block)).cast("int").alias("version"),
+                    "title", "genres", F.col("line_no").alias("valid_from_line"),
+                    nxt.alias("valid_to_line"), nxt.isNull().alias("is_current")))
 
 
 def run_load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,10 +17,10 @@ from ratelens.operators.position import with_position
 from ratelens.plans import review_labels as labels
 from ratelens.plans import sqlparts as S
 from ratelens.plans import review_words as words_jobs
-from ratelens.plans.catalog import counted_ratings
-from ratelens.plans.movie_stats import (genre_rating_stats, movie_rating_by_age_group,
-                                        movie_rating_by_gender, movie_rating_stats,
-                                        top_rated_movie)
+from ratelens.plans.catalog import check_strict, counted_ratings
+from ratelens.plans.movie_stats import (check_strict_ages, genre_rating_stats,
+                                        movie_rating_by_age_group, movie_rating_by_gender,
+                                        movie_rating_stats, top_rated_movie)
 from ratelens.session import path_exists, scratch_path
 from ratelens.sources.tables import Tables
 from ratelens.sources.text_files import store_table, write_delimited, write_lines
@@ -95,11 +95,14 @@ def rating_report_suite(spark: SparkSession, input_dir: str, output_dir: str,
     if existing:
         raise FileExistsError(f"output folder already exists: {existing[0]}")
     t = Tables(spark, input_dir)
+    if strict:
+        check_strict(t.ratings)
+        check_strict_ages(t.users)
     reports = {
         "movie": movie_rating_report(t.ratings, t.movies),
-        "genre": genre_rating_report(t.ratings, t.movies, strict),
+        "genre": genre_rating_report(t.ratings, t.movies),
         "gender": gender_rating_report(t.ratings, t.users, t.movies),
-        "age_band": age_band_rating_report(t.ratings, t.users, t.movies, strict),
+        "age_band": age_band_rating_report(t.ratings, t.users, t.movies),
     }
     for name, report in reports.items():
         write_rating_report(report, targets[name])

@@ -15,10 +15,11 @@ from ratelens.plans import sqlparts as S
 from ratelens.plans.catalog import counted_ratings, invalid_rating_lines
 from ratelens.plans.movie_stats import attach_titles
 from ratelens.plans.rating_insights import SECONDS_PER_DAY
-from ratelens.session import scratch_path
+from ratelens.session import path_exists, scratch_path
 from ratelens.sources.tables import RATINGS_SCHEMA, Tables
-from ratelens.streaming.runner import (file_stream, read_changelog, stream_append,
-                                       stream_changelog_aggregate, single_file_source)
+from ratelens.streaming.runner import (file_stream, read_changelog, run_until_done,
+                                       single_file_source, stream_append,
+                                       stream_changelog_aggregate)
 
 # Rating lines may arrive up to 60 days after their neighbours; state for a
 # day is kept until the stream's event time has moved this far past it.
@@ -27,15 +28,41 @@ ALLOWED_LATENESS = "61 days"
 
 def ingest_ratings(spark: SparkSession, source: str, checkpoint: str, ratings_table: str,
                    quarantine_table: str, max_files_per_trigger: int | None = None) -> None:
-    """Validate streamed rating lines: typed valid lines are appended to the
-    ratings table, rejected lines with a reason to the quarantine table.
+    """Validate streamed rating lines: typed valid lines go to the ratings
+    table, rejected lines with a reason to the quarantine table.
 
-    Both are stateless file-sink queries, each with its own checkpoint, so a
-    restart resumes exactly where each stopped.
+    One query reads each new file once; every micro-batch is kept in memory
+    while both of its outputs are written into ``batch_id=N`` folders, which
+    a replayed batch overwrites, so a restart neither loses nor doubles lines.
     """
     lines = file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    stream_append(spark, counted_ratings(lines), f"{checkpoint}/valid", ratings_table)
-    stream_append(spark, invalid_rating_lines(lines), f"{checkpoint}/rejected", quarantine_table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            counted_ratings(batch).write.mode("overwrite").parquet(
+                f"{ratings_table}/batch_id={batch_id}")
+            invalid_rating_lines(batch).write.mode("overwrite").parquet(
+                f"{quarantine_table}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_until_done(spark, lambda: (
+        lines.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()))
+
+
+INGESTED_SCHEMA = ("user_id string, movie_id string, rating double, ts bigint, "
+                   "source_file string, line_no bigint")
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The rows appended by all batches of an ingest table."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], INGESTED_SCHEMA)
+    return spark.read.parquet(table).select("user_id", "movie_id", "rating", "ts",
+                                            "source_file", "line_no")
 
 
 def stream_movie_stats(spark: SparkSession, source: str, checkpoint: str, table: str,
@@ -108,8 +135,7 @@ def run_rating_file_ingest_stream(spark: SparkSession, tables_dir: str) -> DataF
     checkpoint, out = _parts(spark, "rating_ingest")
     ingest_ratings(spark, single_file_source(tables_dir, "ratings"), checkpoint,
                    f"{out}/ratings", f"{out}/quarantine")
-    return spark.read.schema("user_id string, movie_id string, rating double, ts bigint, "
-                             "source_file string, line_no bigint").parquet(f"{out}/ratings")
+    return read_ingested(spark, f"{out}/ratings")
 
 
 def run_movie_rating_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,23 @@ def test_dedup_stream_drops_copies_arriving_in_a_later_batch(spark):
     ratings_stream.stream_dedup_lines(spark, landing, checkpoint, table, state_partitions=4)
     got = spark.read.parquet(table)
     assert _rows(got) == _rows(catalog.rating_lines_dedup(ratings))
+
+
+def test_ingest_stream_splits_lines_once_across_restarts(spark):
+    source = tables_dir("odd")
+    work = tempfile.mkdtemp(prefix="ratelens-ingest-")
+    staged = _split_ratings(spark, source, work)
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    checkpoint = os.path.join(work, "ck")
+    valid, rejected = os.path.join(work, "valid"), os.path.join(work, "rejected")
+    for path in staged:
+        _land(path, landing)
+        ratings_stream.ingest_ratings(spark, landing, checkpoint, valid, rejected,
+                                      max_files_per_trigger=1)
+    ratings_stream.ingest_ratings(spark, landing, checkpoint, valid, rejected)
+    ratings = Tables(spark, source).ratings
+    assert _rows(ratings_stream.read_ingested(spark, valid)) == \
+        _rows(catalog.load_ratings(ratings))
+    got_rejected = spark.read.parquet(rejected).drop("batch_id")
+    assert _rows(got_rejected) == _rows(catalog.invalid_rating_lines(ratings))

@@ -17,8 +17,11 @@ from ratelens.operators.position import with_position
 from ratelens.plans import review_labels as labels
 from ratelens.plans import sqlparts as S
 from ratelens.plans import review_words as words_jobs
-from ratelens.plans.catalog import check_strict, counted_ratings
-from ratelens.plans.movie_stats import (check_strict_ages, genre_rating_stats,
+from ratelens.operators.aggregate import weighted_regroup
+from ratelens.operators.topn import argmax_min_support
+from ratelens.plans.catalog import check_strict, counted_ratings, current_users, movie_titles
+from ratelens.plans.movie_stats import (AGE_BAND_SEGMENTS, GENDER_SEGMENTS, check_strict_ages,
+                                        genre_rating_stats, movie_genre_items,
                                         movie_rating_by_age_group, movie_rating_by_gender,
                                         movie_rating_stats, top_rated_movie)
 from ratelens.session import path_exists, scratch_path
@@ -82,13 +85,78 @@ def write_rating_report(report: DataFrame, path: str) -> None:
     write_lines(report, "line", path, order)
 
 
+def movie_summary(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row per rated movie with everything the four rating reports need.
+
+    The rating lines are scanned and joined to the current users once; one
+    grouped aggregate then yields the overall sum and count, the gender means
+    (lines of known users with a non-empty gender) and the age-band means
+    (lines of known users with a usable age), with counts telling whether a
+    movie belongs in the gender and age reports. The result is checkpointed
+    (one small row per movie) so the four reports reuse it.
+    """
+    users_now = current_users(users).select(
+        "user_id", "gender", "age_band", F.lit(True).alias("_known"))
+    lines = counted_ratings(ratings).join(users_now, "user_id", "left")
+    gendered = F.col("_known").isNotNull() & F.col("gender").isNotNull() & (F.col("gender") != "")
+    aged = F.col("_known").isNotNull() & F.col("age_band").isNotNull()
+
+    def mean_if(cond):
+        return F.coalesce(F.avg(F.when(cond, F.col("rating"))), F.lit(0.0))
+
+    summary = lines.groupBy("movie_id").agg(
+        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_if(gendered).alias("n_gendered"),
+        *[mean_if(gendered & (F.col("gender") == code)).alias(name)
+          for code, name in GENDER_SEGMENTS],
+        F.count_if(aged).alias("n_aged"),
+        *[mean_if(aged & (F.col("age_band") == band)).alias(name)
+          for band, name in AGE_BAND_SEGMENTS])
+    titles = movie_titles(movies).withColumn("_listed", F.lit(True))
+    return summary.join(titles, "movie_id", "left").checkpoint(eager=True)
+
+
+def reports_from_summary(summary: DataFrame, movies: DataFrame,
+                         min_count: int = 5) -> dict[str, DataFrame]:
+    """The movie, genre, gender and age-band reports built from ``movie_summary``."""
+    listed = F.col("_listed").isNotNull()
+    movie_lines = summary.select(
+        "movie_id", _key_value(F.when(listed, F.col("title")).otherwise(F.lit("")),
+                               F.format_string(MOVIE_LINE, two_decimals("avg_rating"),
+                                               F.col("n_ratings"))).alias("line"))
+    numbered = with_position(movie_lines, [F.col("movie_id").asc()]).select("position", "line")
+    best = argmax_min_support(summary, "avg_rating", "movie_id", "n_ratings", min_count).where(
+        listed & F.col("title").isNotNull() & (F.col("title") != ""))
+    result = best.select(
+        (summary.select(F.count(F.lit(1))).scalar() + 1).cast("bigint").alias("position"),
+        _key_value(F.lit(BEST_MOVIE_KEY), F.format_string(
+            BEST_MOVIE_LINE, F.col("title"), two_decimals("avg_rating"))).alias("line"))
+    genre_items = F.when(listed, F.col("genres")).otherwise(F.array(F.lit("")))
+    spread = (summary.join(movie_genre_items(movies).drop("_listed"), "movie_id", "left")
+              .select(F.explode(genre_items).alias("genre"), "rating_sum", "n_ratings"))
+    genre = weighted_regroup(spread, ["genre"]).select(
+        "genre", _key_value(F.col("genre"), F.format_string(
+            GENRE_LINE, two_decimals("avg_rating"), F.col("n_ratings"))).alias("line"))
+    report_title = F.when(listed, F.col("title")).otherwise(F.lit("Unknown"))
+    gender = summary.where(F.col("n_gendered") > 0).select(
+        "movie_id", _key_value(report_title, F.format_string(
+            GENDER_LINE, two_decimals("male_avg"), two_decimals("female_avg"))).alias("line"))
+    age = summary.where(F.col("n_aged") > 0).select(
+        "movie_id", _key_value(report_title, F.format_string(
+            AGE_BAND_LINE, *[two_decimals(name) for _, name in AGE_BAND_SEGMENTS])).alias("line"))
+    return {"movie": numbered.unionByName(result), "genre": genre, "gender": gender,
+            "age_band": age}
+
+
 def rating_report_suite(spark: SparkSession, input_dir: str, output_dir: str,
                         strict: bool = False) -> DataFrame:
     """Run the four rating reports over one input folder, each into its own new
     folder below ``output_dir``, and return (report, n_lines) per report.
 
     All output folders are checked before anything is written; in strict
-    mode a bad rating or age fails the run before any output exists.
+    mode a bad rating or age fails the run before any output exists. The
+    rating lines are read once for all four reports (``movie_summary``).
     """
     targets = {name: f"{output_dir.rstrip('/')}/{name}" for name in RATING_REPORTS}
     existing = [p for p in targets.values() if path_exists(spark, p)]
@@ -98,12 +166,7 @@ def rating_report_suite(spark: SparkSession, input_dir: str, output_dir: str,
     if strict:
         check_strict(t.ratings)
         check_strict_ages(t.users)
-    reports = {
-        "movie": movie_rating_report(t.ratings, t.movies),
-        "genre": genre_rating_report(t.ratings, t.movies),
-        "gender": gender_rating_report(t.ratings, t.users, t.movies),
-        "age_band": age_band_rating_report(t.ratings, t.users, t.movies),
-    }
+    reports = reports_from_summary(movie_summary(t.ratings, t.users, t.movies), t.movies)
     for name, report in reports.items():
         write_rating_report(report, targets[name])
     return _written_counts(spark, targets, "report", "n_lines")

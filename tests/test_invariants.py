@@ -66,3 +66,19 @@ def test_suite_counts_match_the_reports(spark):
     assert got["movie"] == reports.movie_rating_report(t.ratings, t.movies).count()
     assert got["genre"] == movie_stats.genre_rating_stats(t.ratings, t.movies).count()
     assert got["gender"] == movie_stats.movie_rating_by_gender(t.ratings, t.users, t.movies).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shared_summary_reports_equal_the_separate_reports(spark, folder):
+    t = Tables(spark, tables_dir(folder))
+    shared = reports.reports_from_summary(
+        reports.movie_summary(t.ratings, t.users, t.movies), t.movies)
+    separate = {
+        "movie": reports.movie_rating_report(t.ratings, t.movies),
+        "genre": reports.genre_rating_report(t.ratings, t.movies),
+        "gender": reports.gender_rating_report(t.ratings, t.users, t.movies),
+        "age_band": reports.age_band_rating_report(t.ratings, t.users, t.movies),
+    }
+    for name, df in separate.items():
+        assert normalized([tuple(r) for r in shared[name].collect()]) == \
+            normalized([tuple(r) for r in df.collect()]), name

@@ -21,7 +21,9 @@ from ratelens.functions.text import trim_ctrl
 from ratelens.operators.latest import latest_per_key
 from ratelens.operators.multivalue import split_items
 from ratelens.plans import sqlparts as S
+from ratelens.session import scratch_path
 from ratelens.sources.tables import Tables
+from ratelens.sources.text_files import store_table
 
 
 class BadRatingLine(ValueError):
@@ -67,6 +69,20 @@ def load_ratings(ratings: DataFrame, strict: bool = False) -> DataFrame:
     return counted_ratings(ratings)
 
 
+def write_rating_tables(ratings: DataFrame, out_dir: str,
+                        strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load rating lines once into two tables below ``out_dir``: ``ratings``
+    (typed, validated lines) and ``quarantine`` (rejected lines with a reason).
+
+    In strict mode the first bad line fails the load before anything is
+    written. Returns scans of the two stored tables.
+    """
+    typed = load_ratings(ratings, strict)
+    stored = store_table(typed, f"{out_dir.rstrip('/')}/ratings")
+    rejected = store_table(invalid_rating_lines(ratings), f"{out_dir.rstrip('/')}/quarantine")
+    return stored, rejected
+
+
 def current_movies(movies: DataFrame) -> DataFrame:
     """One row per trimmed movie id from its last catalogue line, genres parsed."""
     latest = latest_per_key(
@@ -202,19 +218,27 @@ def movie_catalog_versions(movies: DataFrame, block_lines: int = ORDER_BLOCK_LIN
 
 
 def run_load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_ratings(Tables(spark, tables_dir).ratings)
+    """Store the typed ratings and the quarantine; return the typed table."""
+    typed, _ = write_rating_tables(Tables(spark, tables_dir).ratings,
+                                   scratch_path(spark, "rating_load"))
+    return typed
 
 
 def run_invalid_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return invalid_rating_lines(Tables(spark, tables_dir).ratings)
+    """Store the typed ratings and the quarantine; return the quarantine."""
+    _, rejected = write_rating_tables(Tables(spark, tables_dir).ratings,
+                                      scratch_path(spark, "rating_load"))
+    return rejected
 
 
 def run_current_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_movies(Tables(spark, tables_dir).movies)
+    return store_table(current_movies(Tables(spark, tables_dir).movies),
+                       scratch_path(spark, "current_movies"))
 
 
 def run_current_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_users(Tables(spark, tables_dir).users)
+    return store_table(current_users(Tables(spark, tables_dir).users),
+                       scratch_path(spark, "current_users"))
 
 
 def run_movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +246,8 @@ def run_movie_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rating_lines_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rating_lines_dedup(Tables(spark, tables_dir).ratings)
+    return store_table(rating_lines_dedup(Tables(spark, tables_dir).ratings),
+                       scratch_path(spark, "rating_lines"))
 
 
 def run_orphan_rating_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -239,7 +264,8 @@ def run_out_of_order_rating_lines(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def run_movie_catalog_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_catalog_versions(Tables(spark, tables_dir).movies)
+    return store_table(movie_catalog_versions(Tables(spark, tables_dir).movies),
+                       scratch_path(spark, "catalog_history"))
 
 
 LOAD_RATINGS_SQL = f"""WITH {S.COUNTED}

@@ -14,7 +14,9 @@ from ratelens.functions.text import tidy_label, trim_ctrl
 from ratelens.operators.aggregate import count_by
 from ratelens.operators.topn import top_n_global
 from ratelens.plans import sqlparts as S
+from ratelens.session import scratch_path
 from ratelens.sources.tables import Tables
+from ratelens.sources.text_files import store_table
 
 TIDY_SENTIMENTS = ("positive", "negative", "neutral")
 
@@ -167,7 +169,9 @@ def run_category_sentiment_share(spark, tables_dir):
 
 
 def run_review_data_quality(spark, tables_dir):
-    return review_data_quality(Tables(spark, tables_dir).reviews)
+    """Store the defect counts as a table and return it."""
+    return store_table(review_data_quality(Tables(spark, tables_dir).reviews),
+                       scratch_path(spark, "review_quality"))
 
 
 _TIDY = f"lower({S.trim('sentiment')})"

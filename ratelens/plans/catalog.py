@@ -217,6 +217,22 @@ def movie_catalog_versions(movies: DataFrame, block_lines: int = ORDER_BLOCK_LIN
                     nxt.alias("valid_to_line"), nxt.isNull().alias("is_current")))
 
 
+def extend_catalog_history(history: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """The catalogue history after appending later catalogue lines.
+
+    Rows of ids that the new lines do not mention are kept as they are;
+    only the ids they mention are renumbered, from their earlier versions
+    plus the new lines.
+    """
+    touched = new_lines.select(trim_ctrl("movie_id").alias("movie_id")).distinct()
+    kept = history.join(touched, "movie_id", "left_anti")
+    earlier = (history.join(touched, "movie_id", "left_semi")
+               .select("movie_id", "title", "genres", F.col("valid_from_line").alias("line_no")))
+    redone = movie_catalog_versions(
+        earlier.unionByName(new_lines.select("movie_id", "title", "genres", "line_no")))
+    return kept.unionByName(redone)
+
+
 def run_load_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the typed ratings and the quarantine; return the typed table."""
     typed, _ = write_rating_tables(Tables(spark, tables_dir).ratings,

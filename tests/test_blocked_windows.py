@@ -22,3 +22,11 @@ def test_late_lines_do_not_depend_on_block_size(spark):
     ratings = Tables(spark, tables_dir("odd")).ratings
     assert _rows(catalog.out_of_order_rating_lines(ratings, block_lines=7)) == \
         _rows(catalog.out_of_order_rating_lines(ratings))
+
+
+def test_history_extended_by_later_lines_equals_history_of_all_lines(spark):
+    movies = Tables(spark, tables_dir("odd")).movies
+    cut = movies.agg({"line_no": "max"}).first()[0] // 2
+    first, later = movies.where(f"line_no <= {cut}"), movies.where(f"line_no > {cut}")
+    extended = catalog.extend_catalog_history(catalog.movie_catalog_versions(first), later)
+    assert _rows(extended) == _rows(catalog.movie_catalog_versions(movies))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratelens.session import reliable_checkpoint
+
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order`` (which must be total).
@@ -18,9 +20,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     The sorted rows are checkpointed first so the partition ids the offsets
     are computed from cannot change between the two uses.
     """
-    sorted_df = (df.orderBy(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .checkpoint(eager=True))
+    sorted_df = reliable_checkpoint(df.orderBy(*order)
+                                    .withColumn("_part", F.spark_partition_id()))
     numbered = sorted_df.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

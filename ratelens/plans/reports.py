@@ -24,7 +24,7 @@ from ratelens.plans.movie_stats import (AGE_BAND_SEGMENTS, GENDER_SEGMENTS, chec
                                         genre_rating_stats, movie_genre_items,
                                         movie_rating_by_age_group, movie_rating_by_gender,
                                         movie_rating_stats, top_rated_movie)
-from ratelens.session import path_exists, scratch_path
+from ratelens.session import path_exists, reliable_checkpoint, scratch_path
 from ratelens.sources.tables import Tables
 from ratelens.sources.text_files import store_table, write_delimited, write_lines
 
@@ -114,7 +114,7 @@ def movie_summary(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> Da
         *[mean_if(aged & (F.col("age_band") == band)).alias(name)
           for band, name in AGE_BAND_SEGMENTS])
     titles = movie_titles(movies).withColumn("_listed", F.lit(True))
-    return summary.join(titles, "movie_id", "left").checkpoint(eager=True)
+    return reliable_checkpoint(summary.join(titles, "movie_id", "left"))
 
 
 def reports_from_summary(summary: DataFrame, movies: DataFrame,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
 # sizes at run time, splits skewed join partitions, and times are UTC.
@@ -72,6 +72,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed
+    it, unlike a local one.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/ratelens/{name}-{uuid.uuid4().hex[:12]}"
@@ -99,5 +109,5 @@ def local_master(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "path_exists",
-           "list_children", "local_master", "DEFAULT_CONF"]
+__all__ = ["build_session", "checkpoint_root", "reliable_checkpoint", "scratch_path",
+           "path_exists", "list_children", "local_master", "DEFAULT_CONF", "ROCKSDB_STATE"]

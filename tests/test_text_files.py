@@ -82,3 +82,31 @@ def test_review_suite_reports_each_output(spark):
     assert got["top_positive_aspect"] == 1
     with pytest.raises(FileExistsError):
         reports.review_report_suite(spark, folder, out)
+
+
+def test_typed_semicolon_load_cuts_at_every_separator_and_nulls_bad_fields(spark):
+    folder = tempfile.mkdtemp(prefix="ratelens-reviews-")
+    # review lines made up for the test; the second review holds a separator
+    with open(os.path.join(folder, "reviews.txt"), "w", encoding="utf-8") as f:
+        f.write("1;Phòng đẹp;GENERAL;ROOMS;positive\n"
+                "2;tốt; rẻ;PRICES;HOTEL;negative\n"
+                "x;;QUALITY;;neutral\n")
+    got = text_files.scan_typed_csv(
+        spark, folder, "id int, review string, category string, aspect string, sentiment string")
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted([
+        (1, "Phòng đẹp", "GENERAL", "ROOMS", "positive"),
+        (2, "tốt", " rẻ", "PRICES", "HOTEL"),
+        (None, None, "QUALITY", None, "neutral")], key=str)
+
+
+def test_forced_title_broadcast_is_a_broadcast_join(spark):
+    import contextlib
+    import io
+    from ratelens.plans import movie_stats
+    ratings = spark.createDataFrame(RATING_ROWS, RATINGS_SCHEMA)
+    movies = spark.createDataFrame(MOVIE_ROWS, MOVIES_SCHEMA)
+    stats = ratings.groupBy("movie_id").count()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        movie_stats.attach_titles(stats, movies, "", broadcast_titles=True).explain()
+    assert "BroadcastHashJoin" in out.getvalue()

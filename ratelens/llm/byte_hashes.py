@@ -42,6 +42,25 @@ def stretch_hashes(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(buffer: np.ndarray, width: int) -> np.ndarray:
+    """The hash of ``width`` bytes from every position that has so many left."""
+    up, down = powers(1 << int(len(buffer)).bit_length())
+    sums = np.zeros(len(buffer) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[buffer] * up[:len(buffer)], out=sums[1:])
+    return mixed((sums[width:] - sums[:-width]) * down[:len(buffer) - width + 1])
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring values, in two running minima over blocks."""
+    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
+    padded[:len(values)] = values
+    blocks = padded.reshape(-1, width)
+    before = np.minimum.accumulate(blocks, axis=1).ravel()
+    after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(values) - width + 1
+    return np.minimum(after[:count], before[width - 1:width - 1 + count])
+
+
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """Each text's distinct ``words``-word shingles as sorted 64-bit hashes.
 

@@ -173,7 +173,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     dealt = near.join(sizes, "component").select(
         F.col("node").alias("row"), "component", "blocks",
         F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    pairs = table.join(dealt, "row").select(
+    # Neighbourhoods grow with the corpus, so this join shuffles at every size.
+    pairs = table.join(dealt.hint("merge"), "row").select(
         "component", "row", "block", F.col("document")[text_col].cast("string").alias("text"), "bands", "signature",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     links = pairs.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")

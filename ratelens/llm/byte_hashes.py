@@ -19,7 +19,7 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE ** i and its inverse for i below ``count``, a power of two."""
     factors = np.full((2, count), 1, np.uint64)

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,16 @@ from ratelens.llm.store import read_table
 from ratelens.llm.suffix_ranks import suffix_ranks
 
 ANCHOR = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 LAST = 2 ** 63 - 1
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+def text_of(docs: pa.Table, column: str) -> pa.ChunkedArray:
+    """The texts of a table whose rows are structs, as bytes; null is empty."""
+    return pc.fill_null(pc.struct_field(docs.column("document"), column), "").cast(pa.binary())
+
+
+def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts of about ``SLICE_BYTES`` together, with the number of the first."""
     first, held, size = 0, [], 0
     for number, text in enumerate(texts):
@@ -147,36 +153,39 @@ def shared_keys(key: tuple, found: pa.Table) -> pa.Table:
                      "keys": pa.array([np.unique(keys[a:b]).tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
 
-def shared_segments(length: int, ranges: int):
+def shared_segments(length: int, ranges: int, text_col: str):
     """One copy of each of a shard's shared segments, with the smallest id that has it."""
 
     def run(key: tuple, docs: pa.Table, shared: pa.Table) -> pa.Table:
         wanted = np.sort(np.frombuffer(b"".join(shared.column("keys").to_pylist()), np.uint64))
         ids = docs.column("order").to_numpy()
         parts = []
-        for first, texts in slices(docs.column("text")):
+        for first, texts in slices(text_of(docs, text_col)):
             own = Segments(texts, length)
             own.select(found_in(own.key, wanted))
             digest, order = own.digests() if len(own.key) else own.key, ids[first + own.text]
             by = np.lexsort((order, digest))
-            once = by[np.r_[True, digest[by][1:] != digest[by][:-1]][:len(by)]]
+            new = np.r_[True, digest[by][1:] != digest[by][:-1]][:len(by)]
+            once, copies = by[new], np.diff(np.r_[np.flatnonzero(new), len(by)])
             pieces = [own.buffer[a:b].tobytes() for a, b in
                       zip(own.start[once], own.start[once] + own.count[once] + length - 1)]
-            parts.append((own.key[once], digest[once], order[once], own.count[once], np.array(pieces, object)))
+            parts.append((own.key[once], digest[once], order[once], own.count[once], copies, np.array(pieces, object)))
         columns = [np.concatenate(column) for column in zip(*parts)]
         if not columns or not len(columns[0]):
             return SEGMENTS.empty_table()
         part = (columns[0] % np.uint64(ranges)).astype(np.int64)
         by = np.lexsort((columns[2], columns[1], part))
-        by = by[np.r_[True, columns[1][by][1:] != columns[1][by][:-1]]]
-        _, digest, order, count, pieces = (column[by] for column in columns)
+        new = np.flatnonzero(np.r_[True, columns[1][by][1:] != columns[1][by][:-1]])
+        several = np.add.reduceat(columns[4][by], new) > 1
+        by = by[new]
+        _, digest, order, count, _, pieces = (column[by] for column in columns)
         starts, ends = runs_of(part[by])
         return pa.table({
             "range": pa.array(part[by][starts], pa.int32()), "shard": pa.array([key[0].as_py()] * len(starts), pa.int32()),
             "segments": pa.array(ends - starts, pa.int64()),
             "digest": pa.array([digest[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
             "first_id": pa.array([packed(order[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-            "strings": pa.array([packed(count[a:b].astype("<u4")) for a, b in zip(starts, ends)], pa.binary()),
+            "strings": pa.array([packed((2 * count[a:b] + several[a:b]).astype("<u4")) for a, b in zip(starts, ends)], pa.binary()),
             "bytes": pa.array([packed(np.frombuffer(b"".join(pieces[a:b]), np.uint8)) for a, b in zip(starts, ends)],
                               pa.binary())}, schema=SEGMENTS)
 
@@ -190,7 +199,11 @@ ANSWERS = pa.schema([("shard", pa.int32()), ("runs", pa.int64()), ("digest", pa.
 
 
 def first_owners(length: int):
-    """For each string of a range's segments the smallest id that has it, in runs."""
+    """For each string of a range's segments the smallest id that has it, in runs.
+
+    ``strings`` holds twice a segment's number of strings, plus one if several
+    of the shard's documents have the segment.
+    """
 
     def run(key: tuple, found: pa.Table) -> pa.Table:
         rows = found.to_pylist()
@@ -198,6 +211,7 @@ def first_owners(length: int):
         digest = np.concatenate([np.frombuffer(row["digest"], np.uint64) for row in rows])
         owner = np.concatenate([unpacked(row["first_id"], n, "<i8") for row, n in zip(rows, sizes)])
         count = np.concatenate([unpacked(row["strings"], n, "<u4") for row, n in zip(rows, sizes)]).astype(np.int64)
+        count, several = count // 2, count % 2 == 1
         shard = np.repeat(np.arange(len(rows)), sizes)
         ends = np.cumsum(count + length - 1)
         row_bytes = np.diff(np.r_[0, ends[np.cumsum(sizes) - 1]])
@@ -221,20 +235,22 @@ def first_owners(length: int):
         edge = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (of[1:] != of[:-1])])
         length_of, first, of = np.diff(np.r_[edge, len(of)]), first[edge], of[edge]
         run_start = np.searchsorted(of, np.arange(len(one) + 1))
+        needed = several | (np.minimum.reduceat(first, run_start[:-1])[same] < owner)
         out = []
         for number, row in enumerate(rows):
-            mine = same[shard == number]
+            chosen = (shard == number) & needed  # the others lose nothing in this shard
+            mine = same[chosen]
             runs = np.diff(run_start)[mine]
             take = np.repeat(run_start[mine] - np.cumsum(runs) + runs, runs) + np.arange(int(runs.sum()))
             out.append({"shard": row["shard"], "runs": len(take),
-                        "digest": packed(np.repeat(digest[shard == number], runs)),
+                        "digest": packed(np.repeat(digest[chosen], runs)),
                         "strings": packed(length_of[take].astype("<u4")), "first_id": packed(first[take])})
         return pa.Table.from_pylist(out, schema=ANSWERS)
 
     return run
 
 
-def cut_documents(length: int):
+def cut_documents(length: int, text_col: str):
     """Each document of a shard with the spans that an earlier document has."""
 
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
@@ -247,7 +263,7 @@ def cut_documents(length: int):
         digest, strings, first = digest[order], strings[order].astype(np.int64), first[order].astype(np.int64)
         ids = docs.column("order").to_numpy()
         spans, kept = [], []
-        for number, texts in slices(docs.column("text")):
+        for number, texts in slices(text_of(docs, text_col)):
             own = Segments(texts, length)
             if len(own.key) and len(digest):
                 own.select(found_in(own.digests(), digest))
@@ -276,7 +292,7 @@ def cut_documents(length: int):
 
 
 def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text",
-                              shard_bytes: int = 24 << 20) -> DataFrame:
+                              shard_bytes: int = 16 << 20) -> DataFrame:
     """One row per input row: ``document`` (the row as a struct), ``spans``
     (removed [start, end) byte ranges) and ``kept_bytes`` (the rest, UTF-8).
 
@@ -286,22 +302,22 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
     character, since matches are between bytes.
     """
     rows = docs.select(F.struct("*").alias("document"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)).alias("order"),
-                       F.encode(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "UTF-8").alias("text"))
+                       F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards, ranges = -(-size // shard_bytes) or 1, -(-size // (shard_bytes // 3)) or 1
+    shards, ranges = -(-size // shard_bytes) or 1, -(-size // (shard_bytes // 4)) or 1
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("order", "text"), F.lit(shards)).cast("int"))
-    by_shard = rows.repartition(shards, "shard")
+    by_shard = rows.drop("text").repartition(shards, "shard")
 
-    keys = rows.select("shard", "text").mapInArrow(segment_keys(length, ranges), "range int, shard int, keys binary")
+    keys = rows.select("shard", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).mapInArrow(segment_keys(length, ranges), "range int, shard int, keys binary")
     shared = keys.groupBy("range").applyInArrow(shared_keys, "shard int, keys binary")
     segments = by_shard.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
-        shared_segments(length, ranges), "range int, shard int, segments bigint, digest binary, first_id binary, "
+        shared_segments(length, ranges, text_col), "range int, shard int, segments bigint, digest binary, first_id binary, "
         "strings binary, bytes binary")
     answers = segments.groupBy("range").applyInArrow(
         first_owners(length), "shard int, runs bigint, digest binary, strings binary, first_id binary")
     document = rows.schema["document"].dataType.simpleString()
     return by_shard.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
-        cut_documents(length), f"document {document}, spans array<array<bigint>>, kept_bytes binary")
+        cut_documents(length, text_col), f"document {document}, spans array<array<bigint>>, kept_bytes binary")
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,28 +111,33 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_keys(length: int, ranges: int):
-    """Keys of each slice of texts, by range and shard; at most two of a kind."""
+    """Keys of each batch of texts by range, with their shards; at most two of a kind."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shards = batch.column("shard").to_numpy(zero_copy_only=False)
+            found = []
             for first, texts in slices(batch.column("text")):
                 own = Segments(texts, length)
                 order = np.lexsort((own.text, own.key))
                 key, text = own.key[order], own.text[order]
                 once = np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])][:len(key)]
-                key, shard = key[once], shards[first + text[once]]
-                order = np.lexsort((key, shard, key % np.uint64(ranges)))
-                key, shard = key[order], shard[order]
-                third = np.zeros(len(key), bool)
-                third[2:] = (key[2:] == key[:-2]) & (shard[2:] == shard[:-2])
-                key, shard = key[~third], shard[~third]
-                part = (key % np.uint64(ranges)).astype(np.int64)
-                starts, ends = runs_of(part * (int(shards.max(initial=0)) + 1) + shard)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[starts], pa.int32()), pa.array(shard[starts], pa.int32()),
-                     pa.array([key[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())],
-                    names=["range", "shard", "keys"])
+                found.append((key[once], shards[first + text[once]]))
+            if not found:
+                continue
+            key, shard = (np.concatenate(column) for column in zip(*found))
+            order = np.lexsort((key, shard, key % np.uint64(ranges)))
+            key, shard = key[order], shard[order]
+            third = np.zeros(len(key), bool)
+            third[2:] = (key[2:] == key[:-2]) & (shard[2:] == shard[:-2])
+            key, shard = key[~third], shard[~third]
+            part = (key % np.uint64(ranges)).astype(np.int32)
+            starts, ends = runs_of(part)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part[starts], pa.int32()),
+                 pa.array([key[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                 pa.array([packed(shard[a:b].astype("<i4")) for a, b in zip(starts, ends)], pa.binary())],
+                names=["range", "keys", "shards"])
 
     return run
 
@@ -141,7 +146,8 @@ def shared_keys(key: tuple, found: pa.Table) -> pa.Table:
     """Of one range, the keys that two documents have, for each shard that has them."""
     blobs = found.column("keys").to_pylist()
     keys = np.frombuffer(b"".join(blobs), np.uint64)
-    shard = np.repeat(found.column("shard").to_numpy(), [len(blob) // 8 for blob in blobs])
+    shard = np.concatenate([unpacked(shards, len(blob) // 8, "<i4")
+                            for shards, blob in zip(found.column("shards").to_pylist(), blobs)])
     ordered = np.sort(keys)
     twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
     chosen = found_in(keys, twice)
@@ -308,7 +314,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "
     rows = rows.withColumn("shard", F.pmod(F.xxhash64("order", "text"), F.lit(shards)).cast("int"))
     by_shard = rows.drop("text").repartition(shards, "shard")
 
-    keys = rows.select("shard", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).mapInArrow(segment_keys(length, ranges), "range int, shard int, keys binary")
+    keys = rows.select("shard", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text")).mapInArrow(
+        segment_keys(length, -(-size // (2 * shard_bytes)) or 1), "range int, keys binary, shards binary")
     shared = keys.groupBy("range").applyInArrow(shared_keys, "shard int, keys binary")
     segments = by_shard.groupBy("shard").cogroup(shared.groupBy("shard")).applyInArrow(
         shared_segments(length, ranges, text_col), "range int, shard int, segments bigint, digest binary, first_id binary, "

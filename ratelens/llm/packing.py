@@ -26,7 +26,7 @@ from ratelens.llm.store import read_table, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Splits lower-case text the way the vocabulary's own pre-tokeniser does.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 WORD_CACHE = 400_000
 
 

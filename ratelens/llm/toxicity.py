@@ -6,7 +6,7 @@ with any ending or with one edit. Each hit is weighed by its surroundings: other
 hits close by speak for abuse, quotation marks around it for a quotation. A
 logistic regression turns a text's sums of such hits into its score.
 
-The model is fitted on at most ``sample_rows`` labelled texts, chosen by hash.
+The model is fitted on about ``sample_rows`` labelled texts, chosen by hash.
 Every document is scored over its whole text, by nothing but its text.
 """
 
@@ -123,14 +123,15 @@ def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str =
     """Fit on labelled texts (label 1 or 0; rows with another or no label are left out).
 
     Without a toxic or a clean example no term is learned, and all texts get
-    the same score: the share of toxic examples, 0 if there are none.
+    the same score: near 1 if all examples are toxic, else near 0.
     """
-    sample = (labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-              .select(plain(F.col(text_col)).alias("text"), F.col(label_col).cast("int").alias("label"))
-              .orderBy(F.xxhash64("text"), "label").limit(sample_rows).toPandas())
+    usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
+    share = sample_rows / max(usable.count(), 1)
+    sample = (usable.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
+              .select(plain(F.col(text_col)).alias("text"), F.col(label_col).cast("int").alias("label")).toPandas())
     toxic = sample["label"].to_numpy(int)
     texts = sample["text"].tolist()
-    if toxic.min(initial=1) == toxic.max(initial=0):
+    if len(set(toxic)) < 2:
         return ToxicityModel(TermAutomaton([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
     automaton = TermAutomaton(learned_terms(texts, toxic))
     rows = np.concatenate([features([text.encode() for text in texts[i:i + 500]], automaton)

@@ -9,10 +9,11 @@ from ratelens.functions.text import trim_ctrl
 
 # A finite decimal number: optional sign, digits, optional point and digits.
 # "4", "3.50" and "+2.5" pass; "NaN", "Infinity", "1e3", words and "" fail.
-FINITE_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+# \z is the very end; $ would also match before a final line terminator.
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 # A whole number: optional sign and digits ("25.5" and "twenty" fail).
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # Age bands with inclusive upper bounds, as (upper bound, label); ages above
 # the last bound fall in OLDEST_BAND. -1 means "no age" and has no band.
@@ -23,14 +24,10 @@ UNKNOWN_AGE = -1
 
 
 def is_finite_decimal(col: Column | str) -> Column:
-    """True when the trimmed text is a finite decimal number; false for null."""
-    return F.coalesce(trim_ctrl(col).rlike(FINITE_DECIMAL), F.lit(False))
-
-
-def parse_decimal(col: Column | str) -> Column:
-    """The trimmed text as a double, null unless it is a finite decimal."""
+    """True when the trimmed text is a decimal number that a double can hold; false for null."""
     trimmed = trim_ctrl(col)
-    return F.when(trimmed.rlike(FINITE_DECIMAL), trimmed.try_cast("double"))
+    finite = F.abs(trimmed.try_cast("double")) < float("inf")
+    return F.coalesce(trimmed.rlike(DECIMAL) & finite, F.lit(False))
 
 
 def parse_whole_number(col: Column | str) -> Column:
@@ -54,10 +51,11 @@ def rating_problem(col: Column | str) -> Column:
     """Why a rating fails the finite-decimal test, or null when it passes.
 
     'missing' for null or empty after trimming, 'not_finite' for NaN or an
-    infinity in any letter case with or without sign, else 'not_a_number'.
+    infinity in any letter case with or without sign and for numbers beyond the
+    range of doubles, else 'not_a_number'.
     """
     trimmed = trim_ctrl(col)
     return (F.when(trimmed.isNull() | (trimmed == ""), "missing")
-            .when(trimmed.rlike(FINITE_DECIMAL), None)
-            .when(F.lower(trimmed).rlike(r"^[+-]?(nan|inf|infinity)$"), "not_finite")
+            .when(is_finite_decimal(col), None)
+            .when(trimmed.rlike(DECIMAL) | F.lower(trimmed).rlike(r"^[+-]?(nan|inf|infinity)\z"), "not_finite")
             .otherwise("not_a_number"))

@@ -17,14 +17,10 @@ from ratelens.plans.movie_stats import attach_titles
 from ratelens.plans.rating_insights import SECONDS_PER_DAY
 from ratelens.session import path_exists, scratch_path
 from ratelens.sources.tables import RATINGS_SCHEMA, Tables
-from ratelens.streaming.runner import (file_stream, read_changelog, run_until_done,
+from ratelens.streaming.runner import (changelog_writer, file_stream, read_changelog, run_until_done,
                                        single_file_source, stream_append,
                                        stream_changelog_aggregate)
 
-# Rating lines may arrive up to 60 days after their neighbours; state for a
-# day is kept until the stream's event time has moved this far past it.
-ALLOWED_LATENESS = "61 days"
-
 
 def ingest_ratings(spark: SparkSession, source: str, checkpoint: str, ratings_table: str,
                    quarantine_table: str, max_files_per_trigger: int | None = None) -> None:
@@ -85,29 +81,32 @@ def movie_stats_result(spark: SparkSession, table: str, movies: DataFrame) -> Da
 
 
 def stream_daily_counts(spark: SparkSession, source: str, checkpoint: str, table: str,
-                        max_files_per_trigger: int | None = None,
-                        state_partitions: int | None = None) -> None:
-    """Event-time daily counts and rating sums with a watermark bounding the state.
+                        max_files_per_trigger: int | None = None) -> None:
+    """Store each micro-batch's rating sums and counts per UTC day.
 
-    Days are one-day event-time windows (aligned to UTC midnight); a line
-    later than the allowed lateness behind the newest time seen is dropped.
+    Sums add up whatever order the files arrive in, so the stream keeps no
+    state and no line is ever too late.
     """
     lines = file_stream(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    timed = (counted_ratings(lines).where(F.col("ts").isNotNull())
-             .withColumn("event_time", F.timestamp_seconds("ts"))
-             .withWatermark("event_time", ALLOWED_LATENESS))
-    agg = (timed.groupBy(F.window("event_time", "1 day").alias("w"))
-           .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"),
-                F.min("ts").alias("any_ts"))
-           .select(F.date_from_unix_date(
-               F.floor(F.col("any_ts") / SECONDS_PER_DAY).cast("int")).alias("day"),
-               "rating_sum", "n_ratings"))
-    stream_changelog_aggregate(spark, agg, checkpoint, table, state_partitions)
+    day = F.date_from_unix_date(F.floor(F.col("ts") / SECONDS_PER_DAY).cast("int"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sums = (counted_ratings(batch).where(F.col("ts").isNotNull()).groupBy(day.alias("day"))
+                .agg(F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings")))
+        changelog_writer(table)(sums, batch_id)
+
+    run_until_done(spark, lambda: (
+        lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()))
 
 
 def daily_counts_result(spark: SparkSession, table: str) -> DataFrame:
-    current = read_changelog(spark, table, ["day"],
-                             "day date, rating_sum double, n_ratings bigint")
+    """Count and mean per day over all batches stored so far."""
+    schema = "day date, rating_sum double, n_ratings bigint"
+    sums = (spark.read.schema(schema).parquet(table) if path_exists(spark, table)
+            else spark.createDataFrame([], schema))
+    current = sums.groupBy("day").agg(F.sum("rating_sum").alias("rating_sum"),
+                                      F.sum("n_ratings").alias("n_ratings"))
     return current.select("day", "n_ratings",
                           (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating"))
 
@@ -147,8 +146,7 @@ def run_movie_rating_stats_stream(spark: SparkSession, tables_dir: str) -> DataF
 
 def run_daily_rating_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint, out = _parts(spark, "daily_counts_stream")
-    stream_daily_counts(spark, single_file_source(tables_dir, "ratings"), checkpoint, out,
-                        state_partitions=_state_partitions(spark))
+    stream_daily_counts(spark, single_file_source(tables_dir, "ratings"), checkpoint, out)
     return daily_counts_result(spark, out)
 
 

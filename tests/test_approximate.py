@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import duck_for, normalized, tables_dir
+from table_checks import duck_for, normalized, tables_dir
 from ratelens.plans import approximate as ap, rating_insights as ri, similarity as sim
 from ratelens.sources.tables import Tables
 

@@ -3,7 +3,7 @@ movie or file with very many lines can be spread over many tasks."""
 
 from __future__ import annotations
 
-from conftest import normalized, tables_dir
+from table_checks import normalized, tables_dir
 from ratelens.plans import catalog
 from ratelens.sources.tables import Tables
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import duck_for, normalized, tables_dir
+from table_checks import duck_for, normalized, tables_dir
 from ratelens.plans import incremental as inc
 from ratelens.sources.keyed_table import KeyedTable
 from ratelens.sources.tables import Tables

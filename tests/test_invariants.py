@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import normalized, tables_dir
+from table_checks import normalized, tables_dir
 from ratelens.plans import catalog, movie_stats, reports, review_labels, review_words
 from ratelens.session import path_exists
 from ratelens.sources.tables import Tables

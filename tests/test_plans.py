@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from ratelens.plans import movie_stats, rating_insights, review_labels, review_words
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import normalized, tables_dir
+from table_checks import normalized, tables_dir
 from ratelens.plans import catalog, movie_stats
 from ratelens.sources.tables import Tables
 from ratelens.streaming import ratings_stream

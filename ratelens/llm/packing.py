@@ -57,7 +57,7 @@ class WordTokenizer:
         return ids
 
     def word_ids(self, word: bytes) -> bytes:
-        if word.isascii():
+        if word.isascii() and word.decode().isprintable():
             ids = [i for piece in ASCII_PIECES.findall(word.decode().lower()) for i in self.piece_ids(piece)]
         else:
             ids = self.whole.encode(word.decode(), add_special_tokens=False).ids

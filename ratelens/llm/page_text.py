@@ -37,6 +37,7 @@ modal nav navbar navigation newsletter notice notices notification pager paginat
 related replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
 widget""".split())
 NEVER_LABELLED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SIGMA, REACH = 1.5, 4
 KERNEL = np.exp(-0.5 * (np.arange(-REACH, REACH + 1) / SIGMA) ** 2)
 
@@ -175,7 +176,9 @@ def main_text(html: str) -> str:
 
     Character references are decoded and white space inside a block is one
     space. If every line is labelled as something else, the labels are ignored.
+    A tag that the end of the page cuts off is no text.
     """
+    html = UNFINISHED_TAG.sub("", html)
     for labels in (True, False):
         parser = LineParser(labels)
         parser.feed(html)

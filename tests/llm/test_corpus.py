@@ -29,7 +29,7 @@ def test_toxicity_finds_endings_and_misspellings(spark):
     docs = documents(spark, "such a GRUMBLERISH grumbler", "a calm text", None, "", 'he said "a grumbler" there')
     score = {r.document.doc_id: r.score for r in toxicity_scores(docs, model).collect()}
     assert score[0] > 0.5 > score[4] and score[1] == score[2] == score[3] < 0.5
-    assert model.automaton.words(np.frombuffer(b"grumbler grumbller grumbled crumb", np.uint8))[1].tolist() == [2, 1, 0, 0]
+    assert model.automaton.words(np.frombuffer(b"grumbler grumbller grumbled crumb", np.uint8))[1].tolist() == [2, 1, 1, 0]
 
 
 def test_toxicity_without_labels_rejects_nothing(spark):

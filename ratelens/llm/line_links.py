@@ -5,15 +5,22 @@ no more than one edit for every ``BYTES_PER_EDIT`` bytes of the shorter one.
 With one segment more than edits allowed, one segment of the shorter line must
 occur unchanged in the longer one, near its own place. Lines are therefore
 indexed by their segments and probed by the few substrings that can match for
-each length. Candidates that a sketch of their words does not rule out are
-verified by banded bit-parallel edit distance.
+each length.
+
+Lines that meet under a key are dealt into blocks, and a task compares a pair of
+blocks. It verifies what a sketch of the words does not rule out by banded
+bit-parallel edit distance, each pair under its first common segment only, and
+returns a row per linked line: its number of links and one line of its class.
+Pairs never become rows.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,7 @@ from ratelens.llm.store import read_table, stored
 
 EDITS = 2
 BYTES_PER_EDIT = 20
+TASK_ROWS = 2000  # rows that a task compares at a time, on average
 
 
 def segment_starts(length: np.ndarray) -> np.ndarray:
@@ -45,39 +53,37 @@ def word_sketch(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     for half in range(2):
         own = bit // np.uint64(64) == half
         np.bitwise_or.at(masks[half], line[own], np.uint64(1) << (bit[own] % np.uint64(64)))
-    return masks.view(np.int64)
-
-
-def segment_rows(probe: bool):
-    """A row for each indexed segment, or for each substring to probe with."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                part = batch.slice(at, 4000)
-                texts = [text.as_py() for text in part.column("line").cast(pa.binary())]
-                buffer = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-                length = np.array([len(text) for text in texts])
-                start = np.cumsum(length + 1) - length - 1
-                masks = word_sketch(buffer, start, start + length)
-                rows = part.column("line_id").to_numpy()
-                found = []
-                for less in range(EDITS + 1 if probe else 1):  # the indexed line is shorter by so much
-                    bounds = segment_starts(length - less)
-                    for i in range(EDITS + 1):
-                        left, right = i, EDITS - i
-                        shifts = range(max(-left, less - right), min(left, less + right) + 1) if probe else (0,)
-                        for shift in shifts:
-                            a, b = bounds[:, i] + shift, bounds[:, i + 1] + shift
-                            ok = (a >= 0) & (b <= length) & (length - less >= BYTES_PER_EDIT)
-                            key = stretch_hashes(buffer, (start + a)[ok], (start + b)[ok])
-                            key = mixed(key + ((length - less)[ok] * (EDITS + 1) + i).astype(np.uint64))
-                            found.append((key.view(np.int64), rows[ok], length[ok], masks[0][ok], masks[1][ok]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(column)) for column in zip(*found)],
-                    names=["key", "line_id", "length", "words_a", "words_b"])
-
-    return run
+    return masks
+
+
+def shifts(segment: int, less: int) -> range:
+    """How far a segment can have moved in a line that is longer by ``less`` bytes."""
+    after = EDITS - segment
+    return range(max(-segment, less - after), min(segment, less + after) + 1)
+
+
+def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per substring to probe with; ``segment`` is its number if it is one of the line's own segments, else -1."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 4000):
+            part = batch.slice(at, 4000)
+            texts = [text.as_py() for text in part.column("line").cast(pa.binary())]
+            buffer = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+            length = np.array([len(text) for text in texts])
+            start = np.cumsum(length + 1) - length - 1
+            rows = part.column("line_id").to_numpy()
+            found = []
+            for less in range(EDITS + 1):  # the indexed line is shorter by so much
+                bounds = segment_starts(length - less)
+                ok = length - less >= BYTES_PER_EDIT
+                for i in range(EDITS + 1):
+                    for shift in shifts(i, less):
+                        key = stretch_hashes(buffer, (start + bounds[:, i] + shift)[ok], (start + bounds[:, i + 1] + shift)[ok])
+                        key = mixed(key + ((length - less)[ok] * (EDITS + 1) + i).astype(np.uint64))
+                        own = i if less == shift == 0 else -1
+                        found.append((key.view(np.int64), rows[ok], np.full(len(key), own, np.int32)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column)) for column in zip(*found)],
+                                             names=["key", "line_id", "segment"])
 
 
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
@@ -107,15 +113,48 @@ def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     return any(row >> len(a) & 1 for row in rows)
 
 
-def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = (batch.column(name).cast(pa.binary()).to_pylist() for name in ("line_a", "line_b"))
-        ok = [within_edits(a, b, min(EDITS, min(len(a), len(b)) // BYTES_PER_EDIT)) for a, b in zip(*lines)]
-        chosen = batch.filter(pa.array(ok, pa.bool_()))
-        yield pa.RecordBatch.from_arrays([chosen.column("a"), chosen.column("b")], names=["a", "b"])
-
-
-def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def first_common_segment(short: bytes, bounds: list[int], long: bytes) -> int:
+    """The first segment of ``short`` that ``long`` holds near its place, or -1."""
+    for i in range(EDITS + 1):
+        for shift in shifts(i, len(long) - len(short)):
+            if long.startswith(short[bounds[i]:bounds[i + 1]], bounds[i] + shift):
+                return i
+    return -1
+
+
+def links_between_blocks(members: pd.DataFrame) -> pd.DataFrame:
+    """Compare the lines of each pair of blocks: per linked line its links and a line of its class."""
+    lines = [line.encode() for line in members["line"]]
+    ids, segment = members["line_id"].to_numpy(), members["segment"].to_numpy()
+    length = np.array([len(line) for line in lines])
+    end = np.cumsum(length + 1) - 1
+    words = word_sketch(np.frombuffer(b"\n".join([*lines, b""]), np.uint8), end - length, end)
+    bounds = segment_starts(length).tolist()
+    links: Counter[int] = Counter()
+    above: dict[int, int] = {}
+
+    def top(line: int) -> int:
+        while above.setdefault(line, line) != line:
+            above[line] = line = above[above[line]]
+        return line
+
+    for rows in members.groupby(["key", "index_block", "probe_block"]).indices.values():
+        probes = members["probes"].to_numpy()[rows]
+        others = rows[probes][np.unique(ids[rows[probes]], return_index=True)[1]]
+        for i in rows[~probes].tolist():
+            changed = np.bitwise_count(words[:, others] ^ words[:, i, None]).sum(axis=0)
+            longer = (length[others] > length[i]) | (length[others] == length[i]) & (ids[others] > ids[i])
+            edits = min(EDITS, int(length[i]) // BYTES_PER_EDIT)
+            for j in others[longer & (changed <= 3 * EDITS)].tolist():
+                if first_common_segment(lines[i], bounds[i], lines[j]) == segment[i] and within_edits(lines[i], lines[j], edits):
+                    a, b = int(ids[i]), int(ids[j])
+                    links.update((a, b))
+                    above[top(a)] = top(b)
+    return pd.DataFrame([(line, top(line), count) for line, count in links.items()], columns=["a", "b", "links"], dtype="int64")
+
+
+def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 block_rows: int = 256) -> DataFrame:
     """One row per distinct line: ``line_id``, ``line``, ``doc_id`` (smallest with
     the line), ``copies``, ``n_links`` and ``class_id`` (smallest line reachable).
 
@@ -128,17 +167,24 @@ def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     lines = stored(lines.select("doc_id", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "").alias("line"))
                    .where("line <> ''").groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
                    .withColumn("line_id", F.monotonically_increasing_id()), "lines")
-    schema = "key bigint, line_id bigint, length bigint, words_a bigint, words_b bigint"
     texts = lines.select("line_id", "line")
-    index, probe = (texts.mapInArrow(segment_rows(probe), schema).alias(name) for name, probe in (("i", False), ("p", True)))
-    changed = F.bit_count(F.expr("i.words_a ^ p.words_a")) + F.bit_count(F.expr("i.words_b ^ p.words_b"))
-    pairs = stored(index.join(probe, (F.col("i.key") == F.col("p.key")) & (changed <= 3 * EDITS) & (
-        (F.col("i.length") < F.col("p.length")) | (F.col("i.line_id") < F.col("p.line_id"))))
-        .select(F.col("i.line_id").alias("a"), F.col("p.line_id").alias("b")).distinct(), "line-pairs")
-    links = stored(pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
-                   .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b")
-                   .mapInArrow(verified, "a bigint, b bigint"), "line-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count(F.lit(1)).alias("n_links"))
+    keys = texts.mapInArrow(segment_keys, "key bigint, line_id bigint, segment int")
+    shared = stored(keys.groupBy("key").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"),
+                                            F.max("segment").alias("indexed"), F.count(F.lit(1)).alias("rows"))
+                    .where("first < last and indexed >= 0")
+                    .select("key", "rows", F.ceil(F.col("rows") / block_rows).cast("int").alias("blocks")), "shared-keys")
+    tasks = (shared.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0) // TASK_ROWS + 1
+    block, each = F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    met = keys.join(shared, "key").withColumn("block", block).withColumn("other", each)
+    sides = met.withColumn("probes", F.explode(F.when(F.col("segment") < 0, F.array(F.lit(True))).otherwise(
+        F.array(F.lit(True), F.lit(False)))))
+    members = sides.select("key", "line_id", "segment", "probes",
+                           F.when(F.col("probes"), F.col("other")).otherwise(F.col("block")).alias("index_block"),
+                           F.when(F.col("probes"), F.col("block")).otherwise(F.col("other")).alias("probe_block"))
+    links = stored(members.join(texts, "line_id").groupBy(
+        F.pmod(F.xxhash64("key", "index_block", "probe_block"), F.lit(tasks))).applyInPandas(
+        links_between_blocks, "a bigint, b bigint, links bigint"), "line-links")
+    degree = links.groupBy(F.col("a").alias("line_id")).agg(F.sum("links").alias("n_links"))
     classes = connected_components(links).join(degree, F.col("node") == F.col("line_id")).select("line_id", "component", "n_links")
     return lines.join(classes, "line_id", "left").select(
         "line_id", "line", "doc_id", "copies", F.coalesce("n_links", F.lit(0)).alias("n_links"),

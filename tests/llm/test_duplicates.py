@@ -96,6 +96,17 @@ def test_lines_link_within_two_edits(spark):
                    line.replace("brown", "green"): (4, 1, 0), "short": (0, 2, 0), "shirt": (5, 1, 0)}
 
 
+def test_links_of_a_large_group_equal_brute_force(spark):
+    base = "aaaaaaaaaaaaaaaaaaaa bbbbbbbbbbbbbbbbbbbb cccccccccccccccccccc"
+    lines = sorted({base[:i] + change + base[i + skip:] for i in range(0, 60, 4)
+                    for change, skip in (("x", 1), ("", 1), ("yz", 0), ("q", 0))})
+    expected = {a: sum(a != b and within_edits(a.encode(), b.encode(), 2) for b in lines) for a in lines}
+    for rows in (5, 256):
+        got = linked_lines(documents(spark, *lines), block_rows=rows).collect()
+        assert {r.line: r.n_links for r in got} == expected
+        assert len({r.class_id for r in got}) == 1
+
+
 def test_bit_parallel_distance_equals_dynamic_programming():
     rng = np.random.default_rng(5)
     for _ in range(1500):

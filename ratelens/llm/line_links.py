@@ -86,21 +86,30 @@ def segment_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["key", "line_id", "segment"])
 
 
+def common_start(a: bytes, b: bytes, order: str) -> int:
+    """How many bytes two strings of one length share at the start ("big") or the end ("little")."""
+    return len(a) - ((int.from_bytes(a, order) ^ int.from_bytes(b, order)).bit_length() + 7) // 8
+
+
 def within_edits(a: bytes, b: bytes, edits: int) -> bool:
     """Whether at most ``edits`` edits turn ``a`` into ``b``.
 
-    One bit per prefix of ``a`` and one row of bits per number of edits; only
-    the band of prefixes that can still end in time is kept.
+    What both share at the start and the end needs no edit. For the rest, there
+    is one bit per prefix of ``a`` and one row of bits per number of edits; only
+    the band of prefixes that can still end in time is compared and kept.
     """
     if abs(len(a) - len(b)) > edits:
         return False
-    places: dict[int, int] = {}
-    for i, byte in enumerate(a):
-        places[byte] = places.get(byte, 0) | 2 << i
+    size = min(len(a), len(b))
+    start = common_start(a[:size], b[:size], "big")
+    a, b, size = a[start:], b[start:], size - start
+    end = common_start(a[len(a) - size:], b[len(b) - size:], "little")
+    a, b = a[:len(a) - end], b[:len(b) - end]
     rows = [(2 << e) - 1 for e in range(edits + 1)]
     band = (1 << 2 * edits + 1) - 1
     for at, byte in enumerate(b, 1):
-        same = places.get(byte, 0)
+        first = max(at - edits - 1, 0)
+        same = sum(2 << i for i, other in enumerate(a[first:at + edits]) if other == byte) << first
         keep = band << at - edits if at >= edits else band >> edits - at
         before = rows[0]
         rows[0] = before << 1 & same & keep

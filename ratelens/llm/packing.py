@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,9 +25,39 @@ from pyspark.sql import functions as F
 from ratelens.llm.store import read_table, stored
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Splits lower-case text the way the vocabulary's own pre-tokeniser does.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
-WORD_CACHE = 400_000
+# Printable ASCII characters and the Western European letters, which have one normal form.
+PLAIN_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# Splits lower-case plain words the way the vocabulary's own pre-tokeniser does.
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+WORD_CACHE = 800_000  # words, and parts of words, that a task remembers; about 300 MB
+
+
+def byte_letters() -> dict[int, str]:
+    """Each accented letter as the vocabulary spells it: one character per UTF-8 byte.
+
+    Bytes that are printable in Latin-1 stand for themselves, the others follow from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in printable)}
+    return {letter: "".join(chr(others.get(byte, byte)) for byte in chr(letter).encode())
+            for letter in range(0xC0, 0x100)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
+class WordIds(dict):
+    """Token ids by word; a word that is not there yet is looked up and kept."""
+
+    def __init__(self, find: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= WORD_CACHE:
+            self.clear()
+        ids = self[word] = self.find(word)
+        return ids
 
 
 class WordTokenizer:
@@ -45,32 +75,31 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_file(path)
         self.model = self.whole.model
-        self.words: dict[bytes, bytes] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.words = WordIds(self.word_ids)
+        self.pieces: dict[str, bytes] = {}
 
-    def piece_ids(self, piece: str) -> list[int]:
+    def piece_ids(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
             if len(self.pieces) >= WORD_CACHE:
                 self.pieces.clear()
-            ids = self.pieces[piece] = [token.id for token in self.model.tokenize(piece)]
+            tokens = self.model.tokenize(piece if piece.isascii() else piece.translate(BYTE_LETTERS))
+            ids = self.pieces[piece] = b"".join([token.id.to_bytes(4, "little") for token in tokens])
         return ids
 
     def word_ids(self, word: bytes) -> bytes:
-        if word.isascii() and word.decode().isprintable():
-            ids = [i for piece in ASCII_PIECES.findall(word.decode().lower()) for i in self.piece_ids(piece)]
-        else:
-            ids = self.whole.encode(word.decode(), add_special_tokens=False).ids
-        if len(self.words) >= WORD_CACHE:
-            self.words.clear()
-        found = self.words[word] = np.array(ids, "<u4").tobytes()
-        return found
+        text = word.decode()
+        if PLAIN_WORD.fullmatch(text):
+            return b"".join(map(self.piece_ids, PLAIN_PIECES.findall(text.lower())))
+        return self.whole_ids(text)
+
+    def whole_ids(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: bytes) -> bytes:
         if b"<|" in text:
-            return np.array(self.whole.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        known, learn = self.words.get, self.word_ids
-        return b"".join([known(word) or learn(word) for word in text.split()])
+            return self.whole_ids(text.decode())
+        return b"".join(map(self.words.__getitem__, text.split()))
 
 
 TOKENIZERS: dict[str, WordTokenizer] = {}

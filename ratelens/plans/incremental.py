@@ -1,8 +1,8 @@
-"""Keeping keyed result tables current by merging rating files one at a time.
+"""Keeping keyed result tables current by merging new rating files.
 
-Each new file is reduced to one row per key first (partial aggregation),
-and only that reduced delta is joined with the current table, so a merge
-costs the size of the table plus the size of one file's keys.
+New files are reduced to one row per key (partial aggregation), and only these
+rows are written. A merge thus costs about as much as the new files, whatever
+the size of the table.
 """
 
 from __future__ import annotations
@@ -22,49 +22,36 @@ LATEST_RATING_SCHEMA = ("user_id string, movie_id string, rating double, ts bigi
                         "source_file string, line_no bigint")
 
 
-def file_lines(ratings: DataFrame, source_file: str) -> DataFrame:
-    """Counted lines of one rating file (the filter reaches the Parquet scan)."""
-    return counted_ratings(ratings.where(F.col("source_file") == source_file))
+def summed_totals(totals: DataFrame) -> DataFrame:
+    """Add up the totals that a movie has from several merges."""
+    return totals.groupBy("movie_id").agg(*[F.sum(name).alias(name) for name in ("rating_sum", "n_ratings", "files")])
 
 
-def merge_movie_totals(current: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add one file's per-movie sums and counts to the running totals."""
-    delta = lines.groupBy("movie_id").agg(
-        F.sum("rating").alias("d_sum"), F.count(F.lit(1)).alias("d_n"))
-    joined = current.join(delta, "movie_id", "full_outer")
-    return joined.select(
-        "movie_id",
-        (F.coalesce("rating_sum", F.lit(0.0)) + F.coalesce("d_sum", F.lit(0.0))).alias("rating_sum"),
-        (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("d_n", F.lit(0))).cast("bigint")
-        .alias("n_ratings"),
-        (F.coalesce("files", F.lit(0)) + F.when(F.col("d_n").isNotNull(), 1).otherwise(0))
-        .cast("bigint").alias("files"))
+def movie_totals(ratings: DataFrame) -> DataFrame:
+    """Per movie: sum and number of counted ratings, and number of files with one."""
+    per_file = counted_ratings(ratings).groupBy("movie_id", "source_file").agg(
+        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("n_ratings"))
+    return summed_totals(per_file.select("movie_id", "rating_sum", "n_ratings", F.lit(1).cast("bigint").alias("files")))
 
 
-def line_order():
-    """Order of rating lines: time with null first, then file, then line."""
-    return F.struct(F.col("ts").isNotNull(), F.coalesce("ts", F.lit(0)), "source_file", "line_no")
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """Per (user, movie) the latest line: by time with null first, then file, then line."""
+    order = F.struct(F.col("ts").isNotNull(), F.coalesce("ts", F.lit(0)), "source_file", "line_no")
+    return latest_per_key(lines.withColumn("_order", order), ["user_id", "movie_id"], "_order").drop("_order")
 
 
-def merge_latest_ratings(current: DataFrame, lines: DataFrame) -> DataFrame:
-    """Upsert one file's lines: per (user, movie) the latest line wins."""
-    delta = lines.select("user_id", "movie_id", "rating", "ts", "source_file", "line_no")
-    both = current.unionByName(delta).withColumn("_order", line_order())
-    return latest_per_key(both, ["user_id", "movie_id"], "_order").drop("_order")
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The latest counted rating line of each (user, movie)."""
+    return latest_lines(counted_ratings(ratings).select(
+        "user_id", "movie_id", "rating", "ts", "source_file", "line_no"))
 
 
-def merge_files(ratings: DataFrame, table: KeyedTable, merge_fn, files: list[str]) -> int:
-    """Merge each listed file not merged before; returns how many were merged."""
-    merged = 0
-    for name in files:
-        if table.merge(name, lambda cur, n=name: merge_fn(cur, file_lines(ratings, n))):
-            merged += 1
-    return merged
+def movie_totals_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, MOVIE_TOTALS_SCHEMA, summed_totals)
 
 
-def rating_files(ratings: DataFrame) -> list[str]:
-    """Names of the rating files present (one small row per file)."""
-    return sorted(r.source_file for r in ratings.select("source_file").distinct().collect())
+def latest_ratings_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, LATEST_RATING_SCHEMA, latest_lines)
 
 
 def movie_totals_result(table: KeyedTable) -> DataFrame:
@@ -78,16 +65,14 @@ def latest_ratings_result(table: KeyedTable) -> DataFrame:
 
 
 def run_movie_stats_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = Tables(spark, tables_dir).ratings
-    table = KeyedTable(spark, scratch_path(spark, "movie_totals"), MOVIE_TOTALS_SCHEMA)
-    merge_files(ratings, table, merge_movie_totals, rating_files(ratings))
+    table = movie_totals_table(spark, scratch_path(spark, "movie_totals"))
+    table.merge(Tables(spark, tables_dir).ratings, movie_totals)
     return movie_totals_result(table)
 
 
 def run_user_movie_latest_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ratings = Tables(spark, tables_dir).ratings
-    table = KeyedTable(spark, scratch_path(spark, "latest_ratings"), LATEST_RATING_SCHEMA)
-    merge_files(ratings, table, merge_latest_ratings, rating_files(ratings))
+    table = latest_ratings_table(spark, scratch_path(spark, "latest_ratings"))
+    table.merge(Tables(spark, tables_dir).ratings, latest_ratings)
     return latest_ratings_result(table)
 
 

@@ -1,15 +1,18 @@
-"""A keyed Parquet table that rating files are merged into one at a time.
+"""A keyed Parquet table kept current by adding the rows of new rating files.
 
-Each merge writes a complete new version of the table next to the old one:
+A merge writes only what the new files contribute, one row per key:
 
-    <root>/v=00000001/data/    the rows after the merge
-    <root>/v=00000001/files/   the names of every file merged so far
+    <root>/v=00000001/data/     the new files' rows
+    <root>/v=00000001/files/    the names of these files
 
-A version counts only once its ``files`` folder is complete (Spark's
-``_SUCCESS`` marker, written last), so a merge stopped half-way leaves an
-incomplete folder that readers ignore and the next merge overwrites. A file
-already listed is skipped, so re-merging it changes nothing. Old versions
-can be removed by the operator of the table; the jobs here never delete.
+Readers combine the rows of a key over all merges. ``fold`` does that once for
+all merges so far and stores the result, with all names, under ``base=N``;
+readers then start from there. A folder counts only once its ``files`` are
+complete (Spark's ``_SUCCESS`` marker, written last), so a merge or fold stopped
+half-way leaves a folder that readers ignore and the next one overwrites. A file
+already listed is skipped, so merging it again changes nothing. Folders that a
+fold replaced can be removed by the operator of the table; the jobs here never
+delete.
 """
 
 from __future__ import annotations
@@ -22,56 +25,56 @@ from pyspark.sql import functions as F
 
 from ratelens.session import list_children, path_exists
 
-VERSION_PREFIX = "v="
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     spark: SparkSession
     root: str
     schema: str
+    combine: Callable[[DataFrame], DataFrame]  # several rows per key to one
+
+    def _complete(self, kind: str) -> list[int]:
+        return sorted(int(name.removeprefix(f"{kind}=")) for name in list_children(self.spark, self.root)
+                      if name.startswith(f"{kind}=") and path_exists(self.spark, f"{self.root}/{name}/files/_SUCCESS"))
 
-    def _committed(self) -> list[int]:
-        versions = []
-        for name in list_children(self.spark, self.root):
-            if name.startswith(VERSION_PREFIX) and path_exists(
-                    self.spark, f"{self.root}/{name}/files/_SUCCESS"):
-                versions.append(int(name[len(VERSION_PREFIX):]))
-        return sorted(versions)
+    def _parts(self) -> list[str]:
+        """The newest base and the merges after it."""
+        bases = self._complete("base")[-1:]
+        return [f"{self.root}/base={n:08d}" for n in bases] + [
+            f"{self.root}/v={n:08d}" for n in self._complete("v") if n > max(bases, default=0)]
 
-    def _path(self, version: int) -> str:
-        return f"{self.root}/{VERSION_PREFIX}{version:08d}"
+    def _read(self, folder: str, schema: str) -> DataFrame:
+        parts = [f"{part}/{folder}" for part in self._parts()]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
 
     def current_version(self) -> int:
-        committed = self._committed()
-        return committed[-1] if committed else 0
+        return max(self._complete("v"), default=0)
 
     def read(self) -> DataFrame:
-        """The rows of the latest complete version (empty before the first merge)."""
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self._path(version)}/data")
+        """One row per key over everything merged (empty before the first merge)."""
+        return self.combine(self._read("data", self.schema))
 
     def merged_files(self) -> DataFrame:
-        version = self.current_version()
-        if version == 0:
-            return self.spark.createDataFrame([], "source_file string")
-        return self.spark.read.parquet(f"{self._path(version)}/files")
-
-    def is_merged(self, source_file: str) -> bool:
-        return self.merged_files().where(F.col("source_file") == source_file).limit(1).count() > 0
+        return self._read("files", "source_file string")
 
-    def merge(self, source_file: str, merge_fn: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one file: ``merge_fn`` maps the current rows to the new rows.
+    def merge(self, lines: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> int:
+        """Add the files in ``lines`` that were not merged before; returns their number.
 
-        Returns False (and writes nothing) when the file was merged before.
+        ``reduce`` turns their lines into table rows. Nothing is written when
+        there is no new file.
         """
-        if self.is_merged(source_file):
-            return False
-        target = self._path(self.current_version() + 1)
-        merge_fn(self.read()).write.mode("overwrite").parquet(f"{target}/data")
-        files = self.merged_files().unionByName(
-            self.spark.createDataFrame([(source_file,)], "source_file string"))
-        files.coalesce(1).write.mode("overwrite").parquet(f"{target}/files")
-        return True
+        merged = self.merged_files().select(F.col("source_file").alias("merged"))
+        new = lines.join(merged, F.col("source_file").eqNullSafe(F.col("merged")), "left_anti")
+        if new.isEmpty():
+            return 0
+        target = f"{self.root}/v={self.current_version() + 1:08d}"
+        reduce(new).write.mode("overwrite").parquet(f"{target}/data")
+        new.select("source_file").distinct().write.mode("overwrite").parquet(f"{target}/files")
+        return self.spark.read.parquet(f"{target}/files").count()
+
+    def fold(self) -> None:
+        """Store one row per key, so that readers need not combine all merges so far."""
+        target = f"{self.root}/base={self.current_version():08d}"
+        if target not in self._parts():
+            self.read().write.mode("overwrite").parquet(f"{target}/data")
+            self.merged_files().write.mode("overwrite").parquet(f"{target}/files")

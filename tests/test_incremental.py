@@ -1,5 +1,6 @@
-"""File-by-file merges give the batch result in any order, skip files merged
-before, and ignore a version left half-written by a stopped merge."""
+"""Merges of rating files give the batch result in any order, write only what
+the new files add, skip files merged before, and ignore what a stopped merge or
+fold left behind."""
 
 from __future__ import annotations
 
@@ -7,7 +8,6 @@ import tempfile
 
 from table_checks import duck_for, normalized, tables_dir
 from ratelens.plans import incremental as inc
-from ratelens.sources.keyed_table import KeyedTable
 from ratelens.sources.tables import Tables
 
 
@@ -15,32 +15,52 @@ def _rows(df):
     return normalized([tuple(r) for r in df.collect()])
 
 
+def _files(ratings):
+    names = sorted(r.source_file for r in ratings.select("source_file").distinct().collect())
+    return [ratings.where(ratings.source_file == name) for name in names]
+
+
 def test_movie_totals_in_any_order_and_rerun_is_a_no_op(spark):
     folder = tables_dir("odd")
     ratings = Tables(spark, folder).ratings
-    files = inc.rating_files(ratings)
+    files = _files(ratings)
     want = normalized(duck_for(folder).execute(inc.MOVIE_STATS_INCREMENTAL_MERGE_SQL).fetchall())
+    assert len(files) > 1
 
-    forward = KeyedTable(spark, tempfile.mkdtemp(prefix="ratelens-kt-"), inc.MOVIE_TOTALS_SCHEMA)
-    assert inc.merge_files(ratings, forward, inc.merge_movie_totals, files) == len(files)
-    assert inc.merge_files(ratings, forward, inc.merge_movie_totals, files) == 0
-    assert _rows(inc.movie_totals_result(forward)) == want
+    for order in (files, files[::-1]):
+        table = inc.movie_totals_table(spark, tempfile.mkdtemp(prefix="ratelens-kt-"))
+        assert [table.merge(lines, inc.movie_totals) for lines in order] == [1] * len(files)
+        assert table.merge(ratings, inc.movie_totals) == 0
+        assert table.current_version() == len(files)
+        assert _rows(inc.movie_totals_result(table)) == want
 
-    backward = KeyedTable(spark, tempfile.mkdtemp(prefix="ratelens-kt-"), inc.MOVIE_TOTALS_SCHEMA)
-    inc.merge_files(ratings, backward, inc.merge_movie_totals, list(reversed(files)))
-    assert _rows(inc.movie_totals_result(backward)) == want
 
+def test_a_merge_writes_only_the_new_files_keys(spark):
+    schema = "user_id string, movie_id string, rating string, ts string, source_file string, line_no bigint"
+    first = spark.createDataFrame([("u", f"m{i}", "4", "1", "a", i) for i in range(50)], schema)
+    second = spark.createDataFrame([("u", "m1", "2", "1", "b", 1), ("v", "m1", "x", "1", "b", 2)], schema)
+    table = inc.movie_totals_table(spark, tempfile.mkdtemp(prefix="ratelens-kt-"))
+    table.merge(first, inc.movie_totals)
+    table.merge(first.unionByName(second), inc.movie_totals)
+    assert [tuple(r) for r in spark.read.parquet(f"{table.root}/v=00000002/data").collect()] == [("m1", 2.0, 1, 1)]
+    got = {r.movie_id: tuple(r)[1:] for r in inc.movie_totals_result(table).collect()}
+    assert len(got) == 50 and got["m1"] == (6.0, 2, 3.0, 2) and got["m2"] == (4.0, 1, 4.0, 1)
 
-def test_half_written_version_is_ignored_and_replaced(spark):
+
+def test_half_written_folders_are_ignored_and_replaced(spark):
     folder = tables_dir("odd")
     ratings = Tables(spark, folder).ratings
-    files = inc.rating_files(ratings)
-    table = KeyedTable(spark, tempfile.mkdtemp(prefix="ratelens-kt-"), inc.LATEST_RATING_SCHEMA)
-    inc.merge_files(ratings, table, inc.merge_latest_ratings, files[:1])
-    # a merge that stopped after writing its rows but before listing its file
-    spark.createDataFrame([("u", "m", 1.0, 1, "x", 1)], inc.LATEST_RATING_SCHEMA) \
-        .write.parquet(f"{table.root}/v=00000002/data")
+    table = inc.latest_ratings_table(spark, tempfile.mkdtemp(prefix="ratelens-kt-"))
+    table.merge(_files(ratings)[0], inc.latest_ratings)
+    # a merge and a fold that stopped after writing their rows but before listing their files
+    stray = spark.createDataFrame([("u", "m", 1.0, 1, "x", 1)], inc.LATEST_RATING_SCHEMA)
+    stray.write.parquet(f"{table.root}/v=00000002/data")
+    stray.write.parquet(f"{table.root}/base=00000001/data")
     assert table.current_version() == 1
-    inc.merge_files(ratings, table, inc.merge_latest_ratings, files)
+    table.fold()
+    table.merge(ratings, inc.latest_ratings)
     want = normalized(duck_for(folder).execute(inc.USER_MOVIE_LATEST_RATING_SQL).fetchall())
     assert _rows(inc.latest_ratings_result(table)) == want
+    table.fold()
+    assert table.merge(ratings, inc.latest_ratings) == 0
+    assert _rows(inc.latest_ratings_result(table)) == want

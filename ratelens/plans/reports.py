@@ -275,32 +275,33 @@ def read_words_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 # Jobs over a folder of raw tables, each writing into a new folder below the
-# session's checkpoint root and returning what it computed.
+# session's checkpoint root. The rows are stored first, so that writing the text
+# and reading the returned rows do not compute them again.
 
 def run_movie_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    report = movie_rating_report(t.ratings, t.movies)
+    report = store_table(movie_rating_report(t.ratings, t.movies), scratch_path(spark, "report_rows"))
     write_rating_report(report, scratch_path(spark, "movie_rating_report"))
     return report
 
 
 def run_genre_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    report = genre_rating_report(t.ratings, t.movies)
+    report = store_table(genre_rating_report(t.ratings, t.movies), scratch_path(spark, "report_rows"))
     write_rating_report(report, scratch_path(spark, "genre_rating_report"))
     return report
 
 
 def run_gender_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    report = gender_rating_report(t.ratings, t.users, t.movies)
+    report = store_table(gender_rating_report(t.ratings, t.users, t.movies), scratch_path(spark, "report_rows"))
     write_rating_report(report, scratch_path(spark, "gender_rating_report"))
     return report
 
 
 def run_age_band_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    report = age_band_rating_report(t.ratings, t.users, t.movies)
+    report = store_table(age_band_rating_report(t.ratings, t.users, t.movies), scratch_path(spark, "report_rows"))
     write_rating_report(report, scratch_path(spark, "age_band_rating_report"))
     return report
 
@@ -328,7 +329,7 @@ def _stored_words(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
 
 def run_review_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     words, reviews, out = _stored_words(spark, tables_dir)
-    report = review_count_report(words, reviews)
+    report = store_table(review_count_report(words, reviews), scratch_path(spark, "report_rows"))
     for part in ("words", "category", "aspect"):
         write_delimited(report.where(F.col("output") == part).select("label", "cnt"),
                         f"{out}/{part}")
@@ -338,7 +339,7 @@ def run_review_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_aspect_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reviews = Tables(spark, tables_dir).reviews
     out = scratch_path(spark, "aspect_sentiment_report")
-    report = aspect_sentiment_report(reviews)
+    report = store_table(aspect_sentiment_report(reviews), scratch_path(spark, "report_rows"))
     for label in ("positive", "negative"):
         write_delimited(report.where(F.col("sentiment") == label).select("aspect", "cnt"),
                         f"{out}/{label}")
@@ -347,7 +348,7 @@ def run_aspect_sentiment_report(spark: SparkSession, tables_dir: str) -> DataFra
 
 def run_category_sentiment_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     words, _, out = _stored_words(spark, tables_dir)
-    report = category_sentiment_words_report(words)
+    report = store_table(category_sentiment_words_report(words), scratch_path(spark, "report_rows"))
     for label in ("positive", "negative"):
         write_delimited(report.where(F.col("sentiment") == label)
                         .select("category", "word", "cnt"), f"{out}/{label}")
@@ -356,7 +357,7 @@ def run_category_sentiment_words_report(spark: SparkSession, tables_dir: str) ->
 
 def run_top_related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     words, _, out = _stored_words(spark, tables_dir)
-    result = words_jobs.top_related_words(words)
+    result = store_table(words_jobs.top_related_words(words), scratch_path(spark, "report_rows"))
     write_delimited(result, f"{out}/top_related_words")
     return result
 

@@ -162,6 +162,12 @@ def links_between_blocks(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame([(line, top(line), count) for line, count in links.items()], columns=["a", "b", "links"], dtype="int64")
 
 
+def placed_lines(docs: DataFrame) -> DataFrame:
+    """``text`` as a row per line that is not blank, with its ``position`` in the text, counted from 0."""
+    lines = docs.select("*", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("position", "line")).drop("text")
+    return lines.withColumn("line", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")).where("line <> ''")
+
+
 def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  block_rows: int = 256) -> DataFrame:
     """One row per distinct line: ``line_id``, ``line``, ``doc_id`` (smallest with
@@ -171,10 +177,8 @@ def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     and null texts give no row. Lines under ``BYTES_PER_EDIT`` bytes are linked
     with nothing: for them, only an equal line is the same line.
     """
-    lines = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                        F.explode(F.split(F.col(text_col).cast("string"), "\n")).alias("line"))
-    lines = stored(lines.select("doc_id", F.regexp_replace("line", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "").alias("line"))
-                   .where("line <> ''").groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    lines = stored(placed_lines(docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")))
+                   .groupBy("line").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
                    .withColumn("line_id", F.monotonically_increasing_id()), "lines")
     texts = lines.select("line_id", "line")
     keys = texts.mapInArrow(segment_keys, "key bigint, line_id bigint, segment int")
@@ -200,6 +204,42 @@ def linked_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.coalesce("component", "line_id").alias("class_id"))
 
 
+def without_lines(text: pd.Series, marks: pd.Series) -> pd.Series:
+    """Each text without the lines that its marks do not keep."""
+    left = []
+    for whole, own in zip(text, marks):
+        gone = set() if own is None else {mark["position"] for mark in own if not mark["kept"]}
+        left.append("\n".join(line for at, line in enumerate(whole.split("\n")) if at not in gone) if gone else whole)
+    return pd.Series(left, dtype=object)
+
+
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: ``document`` (the row as a struct), ``repeated`` and ``kept_text``.
+
+    ``repeated`` has the ``position`` and ``class_id`` of each line whose class
+    occurs more than once in all texts, and whether it is ``kept``: only the
+    first one is, by document id and position. ``kept_text`` is the text without
+    the others; a null text stays null.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "line-documents")
+    texts = rows.select("row", F.col(f"document.{id_col}").cast("bigint").alias("doc_id"),
+                        F.col(f"document.{text_col}").cast("string").alias("text"))
+    classes = linked_lines(texts).select("line", "class_id")
+    places = stored(placed_lines(texts).join(classes, "line").select("doc_id", "row", "position", "class_id"), "line-places")
+    firsts = stored(places.groupBy("class_id").agg(F.min(F.struct("doc_id", "row", "position")).alias("first"),
+                                                   F.count(F.lit(1)).alias("places")).where("places > 1"), "repeated-classes")
+    repeated = stored(places.join(firsts, "class_id").select("row", F.struct(
+        "position", "class_id", ((F.col("row") == F.col("first.row")) & (F.col("position") == F.col("first.position")))
+        .alias("kept")).alias("mark")), "repeated-lines")
+    marks = repeated.groupBy("row").agg(F.sort_array(F.collect_list("mark")).alias("repeated"))
+    text = F.col(f"document.{text_col}").cast("string")
+    return rows.join(marks, "row", "left").select(
+        "document", F.coalesce("repeated", F.array().cast(marks.schema["repeated"].dataType)).alias("repeated"),
+        F.when(F.col("repeated").isNull(), text).otherwise(
+            F.pandas_udf(without_lines, "string")(text, F.col("repeated"))).alias("kept_text"))
+
+
 def run_linked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct line of the documents, with its class of near-equal lines."""
-    return linked_lines(read_table(spark, tables_dir, "documents"))
+    """Every document with its repeated and near-equal lines marked, and the text that is left without them."""
+    found = without_repeated_lines(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("document.doc_id", "repeated", "kept_text")

@@ -7,7 +7,7 @@ import pytest
 
 from corpus_rows import DOCUMENTS, documents, sentence
 from ratelens.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
-from ratelens.llm.line_links import linked_lines, within_edits
+from ratelens.llm.line_links import linked_lines, within_edits, without_repeated_lines
 from ratelens.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ratelens.llm.radix_trie import RadixTrie
 from ratelens.llm.repeated_passages import without_repeated_passages
@@ -96,6 +96,17 @@ def test_lines_link_within_two_edits(spark):
                    line.replace("brown", "green"): (4, 1, 0), "short": (0, 2, 0), "shirt": (5, 1, 0)}
 
 
+def test_repeated_lines_leave_every_document_but_the_first(spark):
+    line = "the quick brown fox jumps over the lazy dog again"
+    near = line.replace("quick", "quack")
+    docs = documents(spark, f"one\n{line}\n\ntwo", f" {line} \nthree", f"four\n{near}\n{near}", None, "", line)
+    got = {r.document.doc_id: r for r in without_repeated_lines(docs).collect()}
+    assert {i: r.kept_text for i, r in got.items()} == {0: f"one\n{line}\n\ntwo", 1: "three", 2: "four", 3: None, 4: "", 5: ""}
+    assert {i: [(mark.position, mark.kept) for mark in r.repeated] for i, r in got.items()} == {
+        0: [(1, True)], 1: [(0, False)], 2: [(1, False), (2, False)], 3: [], 4: [], 5: [(0, False)]}
+    assert len({mark.class_id for r in got.values() for mark in r.repeated}) == 1
+
+
 def test_links_of_a_large_group_equal_brute_force(spark):
     base = "aaaaaaaaaaaaaaaaaaaa bbbbbbbbbbbbbbbbbbbb cccccccccccccccccccc"
     lines = sorted({base[:i] + change + base[i + skip:] for i in range(0, 60, 4)
@@ -122,5 +133,5 @@ def test_bit_parallel_distance_equals_dynamic_programming():
 
 def test_empty_tables_give_no_rows(spark):
     empty = documents(spark)
-    for operator in (exact_duplicates, near_duplicates, without_repeated_passages, linked_lines):
+    for operator in (exact_duplicates, near_duplicates, without_repeated_passages, linked_lines, without_repeated_lines):
         assert operator(empty).count() == 0

@@ -5,8 +5,9 @@ block of text. Text that the markup itself sets apart (menus, page headers and
 footers, side columns, adverts, forms, notices, reader comments, scripts) never
 becomes a line. Each line has a ratio of text to tags; a Gaussian smooths these
 ratios over neighbouring lines, and lines above a threshold form the dense
-clusters. The content region is the smallest element around them, or the
-article it belongs to, and all of its lines are kept, short ones too.
+clusters. The content region is the smallest element around all of them, or the
+article that holds nearly all of their text, and all of its lines are kept,
+short ones too.
 """
 
 from __future__ import annotations
@@ -148,6 +149,12 @@ def content_lines(lines: list[Line], articles: set[int]) -> list[str]:
     """The lines of the content region."""
     chosen = dense(lines)
     mass = np.array([len(line.text) for line in lines]) * chosen
+    held: dict[int, int] = {}
+    for line, size in zip(lines, mass):
+        for number in line.path:
+            held[number] = held.get(number, 0) + size
+    to_article = {number for line in lines for at, last in enumerate(line.path, 1)
+                  if last in articles and held[last] >= 0.9 * mass.sum() for number in line.path[:at]}
     depth, region = 0, 0
     while True:
         inside: dict[int, int] = {}
@@ -155,7 +162,7 @@ def content_lines(lines: list[Line], articles: set[int]) -> list[str]:
             if len(line.path) > depth and (not region or region in line.path):
                 inside[line.path[depth]] = inside.get(line.path[depth], 0) + size
         best = max(inside, key=inside.get, default=0)
-        if not best or inside[best] < 0.9 * mass.sum():
+        if not best or inside[best] < mass.sum() and best not in to_article:
             break
         if region and any(line.heading and region in line.path and best not in line.path for line in lines):
             break

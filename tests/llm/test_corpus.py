@@ -61,6 +61,17 @@ def test_page_text_keeps_short_lines_of_the_article(spark):
     assert {r.page.page_id: r.text for r in got.collect()} == {1: want, 2: "", 3: ""}
 
 
+def test_page_text_without_an_article_keeps_text_beside_the_longest_part():
+    long = "Plain words in a row make up this paragraph of the story, and more of them follow."
+    body = "".join(f"<p>{long}</p>" for _ in range(20))
+    story = "\n".join([long] * 20)
+    closing = "The closing part of the story stands in a section of its own."
+    assert main_text(f"<body><section><h1>Head</h1>{body}</section><section><p>{closing}</p></section></body>") == (
+        f"Head\n{story}\n{closing}")
+    for tag in ("section", "blockquote"):
+        assert main_text(f"<body><p>{closing}</p><{tag}>{body}</{tag}></body>") == f"{closing}\n{story}"
+
+
 def test_mix_reaches_its_targets(spark):
     docs = documents(spark, *[sentence(i, 5 + i % 7) for i in range(300)], None, sources="a" * 200 + "b" * 60 + "c" * 40)
     rows = mixed_sources(docs).collect()

@@ -1,8 +1,9 @@
-"""One automaton that finds terms, inflected or misspelled, in whole batches of text.
+"""Automata that find terms, inflected or misspelled, in whole batches of text.
 
 The terms form a trie. Its product with the Levenshtein automaton for one edit
 is made deterministic, so each byte of a word costs one table lookup, and all
-words of a batch advance together.
+words of a batch advance together. Long lists of terms are spread over several
+automata, because the states of one grow faster than its terms.
 """
 
 from __future__ import annotations
@@ -94,3 +95,16 @@ class TermAutomaton:
             stay = ~over & (state != DEAD)
             active, at, state = active[stay], at[stay], state[stay]
         return starts, said
+
+
+class TermAutomata:
+    """Automata of at most ``each`` terms that answer as one."""
+
+    def __init__(self, terms: Iterable[str], each: int = 200) -> None:
+        self.terms = sorted({term.lower() for term in terms if term})
+        self.parts = [TermAutomaton(self.terms[at:at + each]) for at in range(0, max(len(self.terms), 1), each)]
+
+    def words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start of each run of letters in lower-case bytes, and the best that any automaton says of it."""
+        found = [part.words(buffer) for part in self.parts]
+        return found[0][0], np.maximum.reduce([said for _, said in found])

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.store import read_table
-from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomaton
+from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomata
 
 WINDOW = 10  # words on either side of a hit
 WORD = re.compile(r"[^\W\d_]+")
@@ -34,14 +34,13 @@ def plain(text: Column) -> Column:
     return F.translate(F.lower(F.coalesce(text.cast("string"), F.lit(""))), "“”„«»", '"""""')
 
 
-def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5, odds: float = 30.0,
-                  terms: int = 200) -> list[str]:
+def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5, odds: float = 30.0) -> list[str]:
     """Word beginnings of 3 to 12 letters that mark toxic texts.
 
     A term must follow at least ``contexts`` different words in toxic texts, so
     that copies of one text add nothing, and be ``odds`` times as frequent there
     as in clean texts. Of beginnings that always occur together the longest
-    stays, else the shortest. At most ``terms`` are kept, the most widely used.
+    stays, else the shortest.
     """
     before: dict[str, set[str]] = defaultdict(set)
     bad, good = Counter(), Counter()
@@ -66,11 +65,10 @@ def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5
     longest = {term for term in marks
                if not any(len(before[longer]) >= 0.9 * len(before[term])
                           for longer in marks if len(longer) == len(term) + 1 and longer.startswith(term))}
-    shortest = [term for term in longest if not any(term[:stop] in longest for stop in range(3, len(term)))]
-    return sorted(sorted(shortest, key=lambda term: (-len(before[term]), term))[:terms])
+    return sorted(term for term in longest if not any(term[:stop] in longest for stop in range(3, len(term))))
 
 
-def features(texts: Sequence[bytes], automaton: TermAutomaton) -> np.ndarray:
+def features(texts: Sequence[bytes], automaton: TermAutomata) -> np.ndarray:
     """Per text: abusive, quoted and misspelled hits, the densest window, and hits per word (as logarithms)."""
     buffer = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     starts, said = automaton.words(buffer)
@@ -111,7 +109,7 @@ def fitted_weights(rows: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> n
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    automaton: TermAutomaton
+    automaton: TermAutomata
     weights: np.ndarray
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
@@ -132,8 +130,8 @@ def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str =
     toxic = sample["label"].to_numpy(int)
     texts = sample["text"].tolist()
     if len(set(toxic)) < 2:
-        return ToxicityModel(TermAutomaton([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
-    automaton = TermAutomaton(learned_terms(texts, toxic))
+        return ToxicityModel(TermAutomata([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
+    automaton = TermAutomata(learned_terms(texts, toxic))
     rows = np.concatenate([features([text.encode() for text in texts[i:i + 500]], automaton)
                            for i in range(0, len(texts), 500)])
     return ToxicityModel(automaton, fitted_weights(rows, toxic))

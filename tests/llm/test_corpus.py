@@ -12,7 +12,8 @@ from ratelens.llm.mixing import mix_documents, mixed_sources
 from ratelens.llm.nearest_vectors import nearest_vectors
 from ratelens.llm.packing import TOKENIZER_FILE, packed_sequences
 from ratelens.llm.page_text import main_text, page_texts
-from ratelens.llm.toxicity import toxicity_model, toxicity_scores
+from ratelens.llm.term_automaton import EXACT, TermAutomata
+from ratelens.llm.toxicity import learned_terms, toxicity_model, toxicity_scores
 from pyspark.sql import functions as F
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -32,6 +33,15 @@ def test_toxicity_finds_endings_and_misspellings(spark):
     assert model.automaton.words(np.frombuffer(b"grumbler grumbller grumbled crumb", np.uint8))[1].tolist() == [2, 1, 1, 0]
 
 
+def test_toxicity_learns_every_term_that_passes():
+    # Made-up words; each stands for a term of abuse.
+    words = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}qqq" for i in range(500)]
+    texts = [" ".join(f"{before} {word}" for word in words) for before in ("ra", "re", "ri", "ro", "ru", "ry")]
+    terms = learned_terms(texts + ["a calm text"] * 30, [1] * 6 + [0] * 30)
+    assert len(terms) == 500
+    assert (TermAutomata(terms).words(np.frombuffer(" ".join(words).encode(), np.uint8))[1] == EXACT).all()
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     model = toxicity_model(spark.createDataFrame([], "text string, toxic int"))
     assert [r.score < 0.5 for r in toxicity_scores(documents(spark, "a", None), model).collect()] == [True, True]

@@ -1,7 +1,7 @@
 """Automata that find terms, inflected or misspelled, in whole batches of text.
 
 The terms form a trie. Its product with the Levenshtein automaton for one edit
-is made deterministic, so each byte of a word costs one table lookup, and all
+is made deterministic, so each letter of a word costs one table lookup, and all
 words of a batch advance together. Long lists of terms are spread over several
 automata, because the states of one grow faster than its terms.
 """
@@ -13,42 +13,50 @@ from collections.abc import Iterable
 import numpy as np
 
 DEAD, FUZZY, EXACT = 0, 1, 2
-LETTER = np.zeros(256, bool)
-LETTER[ord("a"):ord("z") + 1] = LETTER[ord("A"):ord("Z") + 1] = LETTER[128:] = True
+FOUND, NEAR = -1, -2  # in place of a node of the trie: a term was found, or one with an edit
+LETTER = np.zeros(129, bool)  # the last one stands for all characters beyond ASCII
+LETTER[ord("a"):ord("z") + 1] = LETTER[ord("A"):ord("Z") + 1] = LETTER[128] = True
+
+
+def characters(text: str) -> np.ndarray:
+    """The code points of a text."""
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
 class TermAutomaton:
-    """Recognises words that start with a term, or are one edit away from it.
+    """Recognises words that start with a term, or with a term that has one edit.
 
-    A word with a term as its beginning is ``EXACT`` whatever its ending is. A
-    whole word that one inserted, missing or other byte separates from a term
-    of at least ``fuzzy_from`` bytes is ``FUZZY``.
+    A word with a term as its beginning is ``EXACT`` whatever its ending is. If
+    one inserted, missing or other letter separates its beginning from a term of
+    at least ``fuzzy_from`` letters, it is ``FUZZY``, whatever its ending is.
     """
 
     def __init__(self, terms: Iterable[str], fuzzy_from: int = 5) -> None:
         self.terms = sorted({term.lower() for term in terms if term})
         nodes: list[dict[int, int]] = [{}]
         complete: dict[int, int] = {}
-        for term in (term.encode() for term in self.terms):
+        for term in self.terms:
             at = 0
-            for byte in term:
-                if byte not in nodes[at]:
-                    nodes[at][byte] = len(nodes)
+            for letter in map(ord, term):
+                if letter not in nodes[at]:
+                    nodes[at][letter] = len(nodes)
                     nodes.append({})
-                at = nodes[at][byte]
+                at = nodes[at][letter]
             complete[at] = len(term)
-        self.classes = np.zeros(256, np.int32)  # bytes that no term holds behave alike
-        for number, byte in enumerate(sorted({byte for node in nodes for byte in node}), 1):
-            self.classes[byte] = number
-        letters = {int(self.classes[byte]): byte for node in nodes for byte in node}
+        letters = dict(enumerate(sorted({letter for node in nodes for letter in node}), 1))
+        self.classes = np.zeros(max(letters.values(), default=0) + 2, np.int32)  # letters that no term holds behave alike
+        for number, letter in letters.items():
+            self.classes[letter] = number
 
         def closed(state: set[tuple[int, int]]) -> frozenset:
-            """Add the states reached by a byte missing from the word."""
+            """Add the states reached by a letter missing from the word; once a term with an edit is found, drop others."""
             missing = {(child, 1) for node, edits in state if edits == 0 for child in nodes[node].values()}
+            if any(edits == 1 and (node == NEAR or complete.get(node, 0) >= fuzzy_from) for node, edits in state | missing):
+                return frozenset({(node, edits) for node, edits in state if edits == 0} | {(NEAR, 1)})
             return frozenset({(node, edits) for node, edits in state | missing
                               if edits == 0 or (node, 0) not in state})
 
-        found = frozenset({(-1, 0)})
+        found = frozenset({(FOUND, 0)})
         start = closed({(0, 0)})
         numbers, waiting, rows = {frozenset(): DEAD, found: 1, start: 2}, [start], {}
         width = len(letters) + 1
@@ -57,10 +65,13 @@ class TermAutomaton:
             state = waiting.pop()
             row = []
             for number in range(width):
-                byte, after = letters.get(number), set()
+                letter, after = letters.get(number), set()
                 for node, edits in state:
-                    if byte in nodes[node]:
-                        after.add((nodes[node][byte], edits))
+                    if node == NEAR:
+                        after.add((NEAR, 1))
+                        continue
+                    if letter in nodes[node]:
+                        after.add((nodes[node][letter], edits))
                     if edits == 0:
                         after.add((node, 1))
                         after |= {(child, 1) for child in nodes[node].values()}
@@ -73,20 +84,20 @@ class TermAutomaton:
         self.next = np.array([rows[number] for number in range(len(rows))], np.int32)
         self.result = np.zeros(len(rows), np.int8)
         for state, number in numbers.items():
-            if any(complete.get(node, 0) >= fuzzy_from for node, _ in state):
+            if (NEAR, 1) in state:
                 self.result[number] = FUZZY
         self.result[1] = EXACT
 
     def words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start of each run of letters in lower-case bytes, and what the automaton says of it."""
+        """Start of each run of letters in lower-case characters, and what the automaton says of it."""
         inside = np.zeros(len(buffer) + 2, bool)
-        inside[1:-1] = LETTER[buffer]
+        inside[1:-1] = LETTER[np.minimum(buffer, np.uint32(128))]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         said = np.zeros(len(starts), np.int8)
         active, at = np.arange(len(starts)), starts.copy()
         state = np.full(len(starts), 2, np.int32)
-        coded = self.classes[buffer]
+        coded = self.classes[np.minimum(buffer, np.uint32(len(self.classes) - 1))]
         while len(active):
             state = self.next[state, coded[at]]
             at += 1
@@ -105,6 +116,6 @@ class TermAutomata:
         self.parts = [TermAutomaton(self.terms[at:at + each]) for at in range(0, max(len(self.terms), 1), each)]
 
     def words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start of each run of letters in lower-case bytes, and the best that any automaton says of it."""
+        """Start of each run of letters in lower-case characters, and the best that any automaton says of it."""
         found = [part.words(buffer) for part in self.parts]
         return found[0][0], np.maximum.reduce([said for _, said in found])

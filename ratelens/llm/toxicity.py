@@ -2,7 +2,7 @@
 
 The lexicon comes from labelled texts: beginnings of words that toxic texts use
 in many contexts and clean texts hardly ever. An automaton finds these terms
-with any ending or with one edit. Each hit is weighed by its surroundings: other
+with any ending, also after one edit. Each hit is weighed by its surroundings: other
 hits close by speak for abuse, quotation marks around it for a quotation. A
 logistic regression turns a text's sums of such hits into its score.
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.store import read_table
-from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomata
+from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomata, characters
 
 WINDOW = 10  # words on either side of a hit
 WORD = re.compile(r"[^\W\d_]+")
@@ -68,9 +68,9 @@ def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5
     return sorted(term for term in longest if not any(term[:stop] in longest for stop in range(3, len(term))))
 
 
-def features(texts: Sequence[bytes], automaton: TermAutomata) -> np.ndarray:
+def features(texts: Sequence[str], automaton: TermAutomata) -> np.ndarray:
     """Per text: abusive, quoted and misspelled hits, the densest window, and hits per word (as logarithms)."""
-    buffer = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
+    buffer = characters("\n".join([*texts, ""]))
     starts, said = automaton.words(buffer)
     bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
     first = np.searchsorted(starts, bounds)
@@ -112,7 +112,7 @@ class ToxicityModel:
     automaton: TermAutomata
     weights: np.ndarray
 
-    def scores(self, texts: Sequence[bytes]) -> np.ndarray:
+    def scores(self, texts: Sequence[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features(texts, self.automaton) @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
@@ -132,7 +132,7 @@ def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str =
     if len(set(toxic)) < 2:
         return ToxicityModel(TermAutomata([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
     automaton = TermAutomata(learned_terms(texts, toxic))
-    rows = np.concatenate([features([text.encode() for text in texts[i:i + 500]], automaton)
+    rows = np.concatenate([features(texts[i:i + 500], automaton)
                            for i in range(0, len(texts), 500)])
     return ToxicityModel(automaton, fitted_weights(rows, toxic))
 
@@ -148,7 +148,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [text.as_py() for text in part.column("text").cast(pa.binary())]
+                texts = [text.as_py().decode(errors="replace") for text in part.column("text").cast(pa.binary())]
                 yield pa.RecordBatch.from_arrays([part.column("document"), pa.array(model.scores(texts), pa.float64())],
                                                  names=["document", "score"])
 

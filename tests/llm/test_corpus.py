@@ -12,7 +12,7 @@ from ratelens.llm.mixing import mix_documents, mixed_sources
 from ratelens.llm.nearest_vectors import nearest_vectors
 from ratelens.llm.packing import TOKENIZER_FILE, packed_sequences
 from ratelens.llm.page_text import main_text, page_texts
-from ratelens.llm.term_automaton import EXACT, TermAutomata
+from ratelens.llm.term_automaton import DEAD, EXACT, FUZZY, TermAutomata, characters
 from ratelens.llm.toxicity import learned_terms, toxicity_model, toxicity_scores
 from pyspark.sql import functions as F
 
@@ -33,6 +33,13 @@ def test_toxicity_finds_endings_and_misspellings(spark):
     assert model.automaton.words(np.frombuffer(b"grumbler grumbller grumbled crumb", np.uint8))[1].tolist() == [2, 1, 1, 0]
 
 
+def test_misspelled_terms_may_have_endings():
+    automaton = TermAutomata(["grumbler", "abcdefghijkl", "crétin", "mump"])
+    said = {"grumblers": EXACT, "grummblers": FUZZY, "grumlerish": FUZZY, "abcdxfghijklmno": FUZZY, "abxdxfghijklmno": DEAD,
+            "cretins": FUZZY, "crétins": EXACT, "mumps": EXACT, "mumqs": DEAD, "grxmblxrs": DEAD, "grum": DEAD, "日本": DEAD}
+    assert automaton.words(characters(" ".join(said)))[1].tolist() == list(said.values())
+
+
 def test_toxicity_learns_every_term_that_passes():
     # Made-up words; each stands for a term of abuse.
     words = [f"{chr(97 + i // 26)}{chr(97 + i % 26)}qqq" for i in range(500)]

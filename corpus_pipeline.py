@@ -22,7 +22,7 @@ from ratelens.llm.toxicity import labelled_documents, toxicity_model, without_to
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the toxicity model rejects."""
-    return without_toxic(docs, toxicity_model(labelled_documents(spark, tables_dir)))
+    return without_toxic(docs, toxicity_model(labelled_documents(spark, tables_dir), hash_col="text_hash"))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ with any ending, also after one edit. Each hit is weighed by its surroundings: o
 hits close by speak for abuse, quotation marks around it for a quotation. A
 logistic regression turns a text's sums of such hits into its score.
 
-The model is fitted on about ``sample_rows`` labelled texts, chosen by hash.
+The model is fitted on about ``sample_rows`` labelled texts, chosen by hash;
+copies of a text with the same label count once.
 Every document is scored over its whole text, by nothing but its text.
 """
 
@@ -117,16 +118,20 @@ class ToxicityModel:
 
 
 def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-                   sample_rows: int = 10_000) -> ToxicityModel:
+                   sample_rows: int = 10_000, hash_col: str | None = None) -> ToxicityModel:
     """Fit on labelled texts (label 1 or 0; rows with another or no label are left out).
 
     Without a toxic or a clean example no term is learned, and all texts get
-    the same score: near 1 if all examples are toxic, else near 0.
+    the same score: near 1 if all examples are toxic, else near 0. ``hash_col``
+    names a column with a hash of the text; one made before the labels were
+    joined lets the texts be counted without moving them.
     """
-    usable = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    share = sample_rows / max(usable.count(), 1)
-    sample = (usable.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share * 1_000_000)
-              .select(plain(F.col(text_col)).alias("text"), F.col(label_col).cast("int").alias("label")).toPandas())
+    text_hash = F.xxhash64(text_col) if hash_col is None else F.col(hash_col)
+    usable = (labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
+              .select(F.col(text_col).alias("text"), text_hash.alias("text_hash"), F.col(label_col).cast("int").alias("label")))
+    share = sample_rows / max(usable.select("text_hash", "label").distinct().count(), 1)
+    sample = (usable.where(F.pmod("text_hash", F.lit(1_000_000)) < share * 1_000_000).distinct()
+              .select(plain(F.col("text")).alias("text"), "label").toPandas())
     toxic = sample["label"].to_numpy(int)
     texts = sample["text"].tolist()
     if len(set(toxic)) < 2:
@@ -161,9 +166,9 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts and toxicity labels of the documents that models may learn from."""
+    """Texts, their hashes and toxicity labels of the documents that models may learn from."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return read_table(spark, tables_dir, "documents").select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(labels, "doc_id")
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -173,7 +178,7 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
 def run_toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four fifths of the labels."""
-    model = toxicity_model(labelled_documents(spark, tables_dir))
+    model = toxicity_model(labelled_documents(spark, tables_dir), hash_col="text_hash")
     scored = toxicity_scores(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return scored.select("document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -27,6 +27,8 @@ def test_toxicity_finds_endings_and_misspellings(spark):
     rows += [(calm(i + 500), 0) for i in range(60)]
     model = toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
     assert model.automaton.terms == ["grumbler"]
+    copied = toxicity_model(spark.createDataFrame(rows + rows[-1:] * 500, "text string, toxic int"))
+    assert np.allclose(copied.weights, model.weights)
     docs = documents(spark, "such a GRUMBLERISH grumbler", "a calm text", None, "", 'he said "a grumbler" there')
     score = {r.document.doc_id: r.score for r in toxicity_scores(docs, model).collect()}
     assert score[0] > 0.5 > score[4] and score[1] == score[2] == score[3] < 0.5

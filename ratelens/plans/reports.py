@@ -363,11 +363,16 @@ def run_top_related_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_words_text_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the hand-over lines into a new folder and return them as read back."""
-    t = Tables(spark, tables_dir)
-    path = scratch_path(spark, "words_text")
-    write_lines(words_text_lines(words_jobs.review_clean_words(t.reviews, t.stopwords)),
-                "line", path)
+    """Write the hand-over lines into a new folder and return them as read back.
+
+    Fails if reading them with the four-field schema does not give every word.
+    """
+    words, _, out = _stored_words(spark, tables_dir)
+    path = f"{out}/words_text"
+    write_lines(words_text_lines(words), "line", path)
+    expected, found = words.count(), read_words_text(spark, path).where("word IS NOT NULL").count()
+    if found != expected:
+        raise ValueError(f"{path} holds {found} words instead of {expected}")
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

@@ -33,6 +33,15 @@ def test_words_text_round_trip_keeps_nulls_as_empty_fields(spark):
          ("a|b", "STYLE&OPTIONS", "ROOM_AMENITIES", None)])
 
 
+def test_words_export_fails_if_words_are_missing_from_the_text(spark, sf001, monkeypatch):
+    def write_less(df, line, path):
+        text_files.write_lines(df.limit(3), line, path)
+
+    monkeypatch.setattr(reports, "write_lines", write_less)
+    with pytest.raises(ValueError, match="holds 3 words instead of"):
+        reports.run_words_text_export(spark, sf001)
+
+
 def test_writers_refuse_an_existing_folder(spark):
     path = fresh("out")
     df = spark.createDataFrame([("x",)], "line string")

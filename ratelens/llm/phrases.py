@@ -27,8 +27,8 @@ LONGEST = 4  # words of a phrase
 BREAK, GAP = 10, 32
 TEXT_BYTES = bytes(BREAK if byte in b".,;:!?\n\v\f\r" else GAP if byte == 9 else byte + 32 if 65 <= byte <= 90 else byte
                    for byte in range(256))
-RUN_BYTES = 24 << 20  # text that a task counts at a time
-HASH_BYTES = 1 << 21
+RUN_BYTES = 8 << 20  # text that a task counts at a time
+HASH_BYTES = 1 << 19
 SIEVE_BITS = 1 << 27
 SLICES = 8  # parts of the phrases that share their first or last word
 

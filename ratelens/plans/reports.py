@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.functions.format import (AGE_BAND_LINE, BEST_MOVIE_KEY, BEST_MOVIE_LINE,
-                                       GENDER_LINE, GENRE_LINE, MOVIE_LINE, two_decimals)
+                                       GENDER_LINE, GENRE_LINE, MOVIE_LINE, report_line, two_decimals)
 from ratelens.operators.position import with_position
 from ratelens.plans import review_labels as labels
 from ratelens.plans import sqlparts as S
@@ -31,10 +31,6 @@ from ratelens.sources.text_files import store_table, write_delimited, write_line
 RATING_REPORTS = ("movie", "genre", "gender", "age_band")
 
 
-def _key_value(key, value):
-    return F.concat(F.coalesce(key, F.lit("")), F.lit("\t"), value)
-
-
 def movie_rating_report(ratings: DataFrame, movies: DataFrame, min_count: int = 5) -> DataFrame:
     """(position, line): one line per rated movie in byte order of its id, then
     the optional ``RESULT`` line naming the best movie.
@@ -45,13 +41,13 @@ def movie_rating_report(ratings: DataFrame, movies: DataFrame, min_count: int =
     stats = movie_rating_stats(ratings, movies)
     lines = stats.select(
         "movie_id",
-        _key_value(F.col("title"), F.format_string(MOVIE_LINE, two_decimals("avg_rating"),
+        report_line(F.col("title"), F.format_string(MOVIE_LINE, two_decimals("avg_rating"),
                                                    F.col("n_ratings"))).alias("line"))
     numbered = with_position(lines, [F.col("movie_id").asc()]).select("position", "line")
     n_movies = counted_ratings(ratings).select(F.count_distinct("movie_id")).scalar()
     best = top_rated_movie(ratings, movies, min_count).select(
         (n_movies + 1).cast("bigint").alias("position"),
-        _key_value(F.lit(BEST_MOVIE_KEY), F.format_string(
+        report_line(F.lit(BEST_MOVIE_KEY), F.format_string(
             BEST_MOVIE_LINE, F.col("title"), two_decimals("avg_rating"))).alias("line"))
     return numbered.unionByName(best)
 
@@ -59,14 +55,14 @@ def movie_rating_report(ratings: DataFrame, movies: DataFrame, min_count: int =
 def genre_rating_report(ratings: DataFrame, movies: DataFrame, strict: bool = False) -> DataFrame:
     """(genre, line): genre, a tab, the weighted mean and the number of pairs."""
     stats = genre_rating_stats(ratings, movies, strict)
-    return stats.select("genre", _key_value(F.col("genre"), F.format_string(
+    return stats.select("genre", report_line(F.col("genre"), F.format_string(
         GENRE_LINE, two_decimals("avg_rating"), F.col("n_ratings"))).alias("line"))
 
 
 def gender_rating_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
     """(movie_id, line): title, a tab, the male and female means (0.00 if none)."""
     stats = movie_rating_by_gender(ratings, users, movies)
-    return stats.select("movie_id", _key_value(F.col("title"), F.format_string(
+    return stats.select("movie_id", report_line(F.col("title"), F.format_string(
         GENDER_LINE, two_decimals("male_avg"), two_decimals("female_avg"))).alias("line"))
 
 
@@ -74,7 +70,7 @@ def age_band_rating_report(ratings: DataFrame, users: DataFrame, movies: DataFra
                            strict: bool = False) -> DataFrame:
     """(movie_id, line): title, a tab, the four age-band means (0.00 if empty)."""
     stats = movie_rating_by_age_group(ratings, users, movies, strict)
-    return stats.select("movie_id", _key_value(F.col("title"), F.format_string(
+    return stats.select("movie_id", report_line(F.col("title"), F.format_string(
         AGE_BAND_LINE, *[two_decimals(c) for c in
                          ("avg_0_18", "avg_18_35", "avg_35_50", "avg_50_plus")])).alias("line"))
 
@@ -122,7 +118,7 @@ def reports_from_summary(summary: DataFrame, movies: DataFrame,
     """The movie, genre, gender and age-band reports built from ``movie_summary``."""
     listed = F.col("_listed").isNotNull()
     movie_lines = summary.select(
-        "movie_id", _key_value(F.when(listed, F.col("title")).otherwise(F.lit("")),
+        "movie_id", report_line(F.when(listed, F.col("title")).otherwise(F.lit("")),
                                F.format_string(MOVIE_LINE, two_decimals("avg_rating"),
                                                F.col("n_ratings"))).alias("line"))
     numbered = with_position(movie_lines, [F.col("movie_id").asc()]).select("position", "line")
@@ -130,20 +126,20 @@ def reports_from_summary(summary: DataFrame, movies: DataFrame,
         listed & F.col("title").isNotNull() & (F.col("title") != ""))
     result = best.select(
         (summary.select(F.count(F.lit(1))).scalar() + 1).cast("bigint").alias("position"),
-        _key_value(F.lit(BEST_MOVIE_KEY), F.format_string(
+        report_line(F.lit(BEST_MOVIE_KEY), F.format_string(
             BEST_MOVIE_LINE, F.col("title"), two_decimals("avg_rating"))).alias("line"))
     genre_items = F.when(listed, F.col("genres")).otherwise(F.array(F.lit("")))
     spread = (summary.join(movie_genre_items(movies).drop("_listed"), "movie_id", "left")
               .select(F.explode(genre_items).alias("genre"), "rating_sum", "n_ratings"))
     genre = weighted_regroup(spread, ["genre"]).select(
-        "genre", _key_value(F.col("genre"), F.format_string(
+        "genre", report_line(F.col("genre"), F.format_string(
             GENRE_LINE, two_decimals("avg_rating"), F.col("n_ratings"))).alias("line"))
     report_title = F.when(listed, F.col("title")).otherwise(F.lit("Unknown"))
     gender = summary.where(F.col("n_gendered") > 0).select(
-        "movie_id", _key_value(report_title, F.format_string(
+        "movie_id", report_line(report_title, F.format_string(
             GENDER_LINE, two_decimals("male_avg"), two_decimals("female_avg"))).alias("line"))
     age = summary.where(F.col("n_aged") > 0).select(
-        "movie_id", _key_value(report_title, F.format_string(
+        "movie_id", report_line(report_title, F.format_string(
             AGE_BAND_LINE, *[two_decimals(name) for _, name in AGE_BAND_SEGMENTS])).alias("line"))
     return {"movie": numbered.unionByName(result), "genre": genre, "gender": gender,
             "age_band": age}

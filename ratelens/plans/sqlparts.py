@@ -49,11 +49,15 @@ CURRENT_USERS = f"""cur_users AS (
          {trim('zip')} AS zip, line_no FROM users
   QUALIFY row_number() OVER (PARTITION BY {trim('user_id')} ORDER BY line_no DESC) = 1)"""
 
-CLEAN_WORDS = """words AS (
+def clean_text(expr: str) -> str:
+    """Lower-cased text without digits and the marks that cleaning deletes."""
+    return f"""regexp_replace(lower({expr}), '[0-9,.&@!%+/\\\\?'':()>^~*#=\\[\\]{{}}"-]', '', 'g')"""
+
+
+CLEAN_WORDS = f"""words AS (
   SELECT w.word, r.category, r.aspect, r.sentiment, r.id, r.line_no, r.rid
   FROM (SELECT *, row_number() OVER () AS rid FROM reviews) r,
-       unnest(string_split(regexp_replace(lower(r.review),
-              '[0-9,.&@!%+/\\\\?'':()>^~*#=\\[\\]{}"-]', '', 'g'), ' ')) AS w(word)
+       unnest(string_split({clean_text('r.review')}, ' ')) AS w(word)
   WHERE w.word <> '' AND w.word NOT IN (SELECT word FROM stopwords))"""
 
 

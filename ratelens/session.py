@@ -105,9 +105,5 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
 
 
-def local_master(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 __all__ = ["build_session", "checkpoint_root", "reliable_checkpoint", "scratch_path",
-           "path_exists", "list_children", "local_master", "DEFAULT_CONF", "ROCKSDB_STATE"]
+           "path_exists", "list_children", "DEFAULT_CONF", "ROCKSDB_STATE"]

@@ -1,4 +1,4 @@
-"""The five raw input tables, stored as Parquet under one folder.
+"""The raw input tables, stored as Parquet under one folder.
 
 Each table holds the fields of a delimited text file as its loader split them
 (strings untrimmed and unparsed), plus the file position of every line:
@@ -8,6 +8,7 @@ Each table holds the fields of a delimited text file as its loader split them
 - users: user_id, gender, age (text), occupation, zip, line_no
 - reviews: id, review, category, aspect, sentiment, line_no
 - stopwords: word
+- file_lines: source_file, line_no, kind, line (unsplit lines of delivered text files)
 
 Readers return lazy scans, so the columns and filters of each job reach the
 Parquet reader (``ReadSchema`` and ``PushedFilters`` in the plan).
@@ -27,6 +28,7 @@ USERS_SCHEMA = ("user_id string, gender string, age string, occupation string, "
 REVIEWS_SCHEMA = ("id bigint, review string, category string, aspect string, "
                   "sentiment string, line_no bigint")
 STOPWORDS_SCHEMA = "word string"
+FILE_LINES_SCHEMA = "source_file string, line_no bigint, kind string, line string"
 
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
@@ -34,6 +36,7 @@ SCHEMAS = {
     "users": USERS_SCHEMA,
     "reviews": REVIEWS_SCHEMA,
     "stopwords": STOPWORDS_SCHEMA,
+    "file_lines": FILE_LINES_SCHEMA,
 }
 
 
@@ -72,3 +75,7 @@ class Tables:
     @property
     def stopwords(self) -> DataFrame:
         return read_table(self.spark, self.tables_dir, "stopwords")
+
+    @property
+    def file_lines(self) -> DataFrame:
+        return read_table(self.spark, self.tables_dir, "file_lines")

@@ -8,15 +8,55 @@ written in parallel.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from ratelens.functions.format import delimited_line
 from ratelens.functions.text import trim_ctrl
 
 
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Each line of some text files: ``source_file``, ``line_no`` from 1, ``line``.
+
+    A large file is read in many tasks. Lines are numbered inside each part of a
+    file, and the parts before it shift the numbers: one small row per part.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(paths if isinstance(paths, str) else list(paths))
+             .select("_metadata.file_path", F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("file_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (lines.groupBy("file_path", "start").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+             .select("file_path", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1)
+                     .alias("shift")))
+    return lines.join(parts, ["file_path", "start"]).select(
+        "source_file", (F.col("at") + F.col("shift")).alias("line_no"), "line")
+
+
+def split_line(line: Column | str, sep: str) -> Column:
+    """All fields of a line, empty ones included, without a final carriage return."""
+    return F.split(F.regexp_replace(line, r"\r\z", ""), re.escape(sep))
+
+
+def filled_fields(line: Column | str, sep: str) -> Column:
+    """The trimmed fields of a line up to the last that is not empty."""
+    filled = F.rtrim(F.regexp_replace(line, r"\r\z", ""), F.lit(sep))
+    return F.transform(F.split(filled, re.escape(sep)), trim_ctrl)
+
+
+def typed_fields(fields: Column, schema: str) -> list[Column]:
+    """Fields by position as typed columns; empty, missing and unreadable ones are null."""
+    columns = []
+    for i, field in enumerate(StructType.fromDDL(schema)):
+        text = F.nullif(F.get(fields, F.lit(i)), F.lit(""))
+        columns.append((text if field.dataType == StringType() else text.try_cast(field.dataType)).alias(field.name))
+    return columns
+
+
 def scan_delimited_text(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str],
                         sep: str = ",", min_fields: int | None = None) -> DataFrame:
     """Read lines, split on every ``sep``, trim each field of characters up to U+0020.
@@ -39,12 +79,12 @@ def scan_delimited_text(spark: SparkSession, paths: str | Sequence[str], columns
 
 def scan_typed_csv(spark: SparkSession, path: str | Sequence[str], schema: str,
                    sep: str = ";") -> DataFrame:
-    """Typed load of separated text: empty, missing or uncastable fields become
-    null and extra fields are ignored. Quote characters are ordinary text."""
-    return (spark.read.schema(schema)
-            .option("sep", sep).option("quote", "\u0000").option("escape", "\u0000")
-            .option("mode", "PERMISSIVE").option("header", "false")
-            .csv(path))
+    """Typed load of separated text, one row per line, blank lines included.
+
+    Every separator splits, quoted or not. Empty, missing or uncastable fields
+    become null and extra fields are ignored."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*typed_fields(split_line("value", sep), schema))
 
 
 def scan_word_list(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -62,14 +102,6 @@ def write_lines(df: DataFrame, line: str, path: str, order: Sequence[str] | None
     out.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
 
 
-def write_report_text(df: DataFrame, key: str, value: str, path: str,
-                      order: Sequence[str] | None = None) -> None:
-    """Write ``key<TAB>value`` lines (a null key as an empty field)."""
-    lines = df.select(*(order or []), F.concat(F.coalesce(F.col(key), F.lit("")), F.lit("\t"),
-                                               F.col(value)).alias("_line"))
-    write_lines(lines, "_line", path, order)
-
-
 def write_delimited(df: DataFrame, path: str, sep: str = ",",
                     columns: Sequence[str] | None = None) -> None:
     """Write unquoted, unescaped rows without a header; nulls are empty fields."""

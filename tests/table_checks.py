@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("ratings", "movies", "users", "reviews", "stopwords")
+TABLE_NAMES = ("ratings", "movies", "users", "reviews", "stopwords", "file_lines")
 
 
 def data_root() -> str:

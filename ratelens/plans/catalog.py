@@ -12,7 +12,7 @@ These are the building blocks every rating job starts from:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratelens.functions.numeric import (age_band, is_finite_decimal, parse_whole_number,
@@ -190,6 +190,19 @@ def out_of_order_rating_lines(ratings: DataFrame, block_lines: int = ORDER_BLOCK
                     (F.col("prior_max_ts") - F.col("ts")).alias("lag_seconds")))
 
 
+def title_key(title: Column) -> Column:
+    """A title in the form that its spellings share: ``Harbor, The (1998)`` gives ``the harbor (1998)``."""
+    plain = F.regexp_replace(trim_ctrl(F.lower(title)), " +", " ")
+    return F.regexp_replace(plain, r"(?s)\A(.*), the( \([0-9]{4}\))?\z", "the $1$2")
+
+
+def same_title_movies(movies: DataFrame) -> DataFrame:
+    """Current movies whose title another id has too, so that their ratings are split."""
+    titled = movie_titles(movies).withColumn("title_key", title_key(F.col("title"))).where("title_key != ''")
+    shared = titled.groupBy("title_key").agg(F.count(F.lit(1)).alias("n_movies")).where("n_movies > 1")
+    return titled.join(shared, "title_key").select("title_key", "movie_id", "title", "n_movies")
+
+
 def movie_catalog_versions(movies: DataFrame, block_lines: int = ORDER_BLOCK_LINES) -> DataFrame:
     """Every catalogue line as a version of its movie, marking the current one.
 
@@ -284,6 +297,10 @@ def run_movie_catalog_versions(spark: SparkSession, tables_dir: str) -> DataFram
                        scratch_path(spark, "catalog_history"))
 
 
+def run_same_title_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return same_title_movies(Tables(spark, tables_dir).movies)
+
+
 LOAD_RATINGS_SQL = f"""WITH {S.COUNTED}
 SELECT user_id, movie_id, rating, ts, source_file, line_no FROM counted"""
 
@@ -334,3 +351,9 @@ MOVIE_CATALOG_VERSIONS_SQL = f"""SELECT {S.trim('movie_id')} AS movie_id,
   line_no AS valid_from_line, lead(line_no) OVER w AS valid_to_line,
   lead(line_no) OVER w IS NULL AS is_current
 FROM movies WINDOW w AS (PARTITION BY {S.trim('movie_id')} ORDER BY line_no)"""
+
+SAME_TITLE_MOVIES_SQL = f"""WITH {S.CURRENT_MOVIES},
+keyed AS (SELECT *, regexp_replace(regexp_replace({S.trim('lower(title)')}, ' +', ' ', 'g'),
+                                   '^(.*), the( \\([0-9]{{4}}\\))?$', 'the \\1\\2', 's') AS title_key FROM cur_movies)
+SELECT title_key, movie_id, title, count(*) OVER (PARTITION BY title_key) AS n_movies FROM keyed
+WHERE title_key <> '' QUALIFY n_movies > 1"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from ratelens.plans import catalog, movie_stats, review_labels, review_words
+from ratelens.plans import catalog, movie_stats, review_labels, review_words, word_pairs
 from ratelens.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, REVIEWS_SCHEMA, USERS_SCHEMA
 
 RATING_ROWS = [
@@ -145,3 +145,17 @@ def test_results_do_not_depend_on_partitioning(tables):
     many = rounded(movie_stats.movie_rating_stats(tables["ratings"].repartition(7),
                                                   tables["movies"].repartition(3)))
     assert one == many
+
+
+def test_titles_meet_in_any_spelling(spark):
+    titles = ["Harbor, The (1998)", " The  harbor (1998)", "Harbor, The", "The Harbor", "Harbor", "Harbor, The (98)", None, "", " ", " "]
+    movies = spark.createDataFrame([(str(i), title, None, i) for i, title in enumerate(titles)], MOVIES_SCHEMA)
+    got = {(r.movie_id, r.title_key, r.n_movies) for r in catalog.same_title_movies(movies).collect()}
+    assert got == {("0", "the harbor (1998)", 2), ("1", "the harbor (1998)", 2), ("2", "the harbor", 2), ("3", "the harbor", 2)}
+
+
+def test_lift_counts_rare_pairs(spark):
+    reviews = spark.createDataFrame([("khách sạn",)] * 5 + [("khách đến",), ("Sạn. khách",), (None,), ("a",), ("",)], "review string")
+    pairs = word_pairs.word_pair_counts(reviews)
+    got = [tuple(r) for r in word_pairs.compound_word_candidates(pairs).collect()]
+    assert got == [("khách", "sạn", 5, 5 * 7 / (6 * 5))]

@@ -27,8 +27,9 @@ LONGEST = 4  # words of a phrase
 BREAK, GAP = 10, 32
 TEXT_BYTES = bytes(BREAK if byte in b".,;:!?\n\v\f\r" else GAP if byte == 9 else byte + 32 if 65 <= byte <= 90 else byte
                    for byte in range(256))
-RUN_BYTES = 8 << 20  # text that a task counts at a time
-HASH_BYTES = 1 << 19
+RUN_BYTES = 4 << 20  # text that a task counts at a time
+ROWS = 20_000  # phrases that a task returns at a time
+HASH_BYTES = 1 << 18
 SIEVE_BITS = 1 << 27
 SLICES = 8  # parts of the phrases that share their first or last word
 
@@ -68,7 +69,7 @@ class Words:
         inside[1:] = (buffer != GAP) & (buffer != BREAK)  # the last byte is a break
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.buffer, self.starts, self.ends = buffer, edges[::2], edges[1::2]
-        self.lang = parts[1][np.searchsorted(parts[0], self.starts, side="right")]
+        self.lang = parts[1].astype(np.int32)[np.searchsorted(parts[0], self.starts, side="right")]
         salts = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest(), "little") for name in names], np.uint64)
         self.hashes = np.zeros(len(self.starts), np.uint64)
         firsts = np.searchsorted(self.starts, np.arange(0, len(buffer) + HASH_BYTES, HASH_BYTES))
@@ -93,7 +94,9 @@ def pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words(*run)
         if len(words.starts) > 1:
             pairs, counts = np.unique(words.phrases(2, words.hashes)[words.following[:-1] > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "count"])
+            for start in range(0, len(pairs), ROWS):
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[start:start + ROWS].view(np.int64)),
+                                                  pa.array(counts[start:start + ROWS])], names=["pair", "count"])
 
 
 def sieve(pairs: DataFrame, bits: int = SIEVE_BITS) -> np.ndarray:
@@ -144,11 +147,11 @@ def phrase_counts(held: np.ndarray):
                 at = np.flatnonzero(likely)
                 _, first, counts = np.unique(hashes[at], return_index=True, return_counts=True)
                 first = at[first]
-                for start in range(0, len(first), 100_000):
-                    some = first[start:start + 100_000]
+                for start in range(0, len(first), ROWS):
+                    some = first[start:start + ROWS]
                     yield pa.RecordBatch.from_arrays(
                         [langs.take(pa.array(words.lang[some])), texts_of(words, some, length),
-                         pa.array(counts[start:start + 100_000])], names=["lang", "phrase", "count"])
+                         pa.array(counts[start:start + ROWS])], names=["lang", "phrase", "count"])
 
     return run
 

@@ -8,14 +8,15 @@ automata, because the states of one grow faster than its terms.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 import numpy as np
 
 DEAD, FUZZY, EXACT = 0, 1, 2
 FOUND, NEAR = -1, -2  # in place of a node of the trie: a term was found, or one with an edit
-LETTER = np.zeros(129, bool)  # the last one stands for all characters beyond ASCII
-LETTER[ord("a"):ord("z") + 1] = LETTER[ord("A"):ord("Z") + 1] = LETTER[128] = True
+CODE_POINTS = 0x110000
+# Characters of words; marks, digits and all kinds of spaces and dashes separate words.
+LETTER = np.fromiter((char.isalnum() and not char.isdecimal() for char in map(chr, range(CODE_POINTS))), bool, CODE_POINTS)
 
 
 def characters(text: str) -> np.ndarray:
@@ -29,9 +30,10 @@ class TermAutomaton:
     A word with a term as its beginning is ``EXACT`` whatever its ending is. If
     one inserted, missing or other letter separates its beginning from a term of
     at least ``fuzzy_from`` letters, it is ``FUZZY``, whatever its ending is.
+    Terms in ``exact`` are found without edits only.
     """
 
-    def __init__(self, terms: Iterable[str], fuzzy_from: int = 5) -> None:
+    def __init__(self, terms: Iterable[str], fuzzy_from: int = 5, exact: Collection[str] = ()) -> None:
         self.terms = sorted({term.lower() for term in terms if term})
         nodes: list[dict[int, int]] = [{}]
         complete: dict[int, int] = {}
@@ -42,7 +44,7 @@ class TermAutomaton:
                     nodes[at][letter] = len(nodes)
                     nodes.append({})
                 at = nodes[at][letter]
-            complete[at] = len(term)
+            complete[at] = 0 if term in exact else len(term)
         letters = dict(enumerate(sorted({letter for node in nodes for letter in node}), 1))
         self.classes = np.zeros(max(letters.values(), default=0) + 2, np.int32)  # letters that no term holds behave alike
         for number, letter in letters.items():
@@ -91,7 +93,7 @@ class TermAutomaton:
     def words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start of each run of letters in lower-case characters, and what the automaton says of it."""
         inside = np.zeros(len(buffer) + 2, bool)
-        inside[1:-1] = LETTER[np.minimum(buffer, np.uint32(128))]
+        inside[1:-1] = LETTER[buffer]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         starts, ends = edges[::2], edges[1::2]
         said = np.zeros(len(starts), np.int8)
@@ -111,9 +113,9 @@ class TermAutomaton:
 class TermAutomata:
     """Automata of at most ``each`` terms that answer as one."""
 
-    def __init__(self, terms: Iterable[str], each: int = 200) -> None:
+    def __init__(self, terms: Iterable[str], each: int = 200, exact: Collection[str] = ()) -> None:
         self.terms = sorted({term.lower() for term in terms if term})
-        self.parts = [TermAutomaton(self.terms[at:at + each]) for at in range(0, max(len(self.terms), 1), each)]
+        self.parts = [TermAutomaton(self.terms[at:at + each], exact=exact) for at in range(0, max(len(self.terms), 1), each)]
 
     def words(self, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start of each run of letters in lower-case characters, and the best that any automaton says of it."""

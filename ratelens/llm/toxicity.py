@@ -6,6 +6,9 @@ with any ending, also after one edit. Each hit is weighed by its surroundings: o
 hits close by speak for abuse, quotation marks around it for a quotation. A
 logistic regression turns a text's sums of such hits into its score.
 
+Labelled texts hold few misspellings, so toxic ones are also learned from with
+their terms misspelled.
+
 The model is fitted on about ``sample_rows`` labelled texts, chosen by hash;
 copies of a text with the same label count once.
 Every document is scored over its whole text, by nothing but its text.
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.store import read_table
-from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomata, characters
+from ratelens.llm.term_automaton import EXACT, FUZZY, TermAutomata, TermAutomaton, characters
 
 WINDOW = 10  # words on either side of a hit
 WORD = re.compile(r"[^\W\d_]+")
@@ -69,6 +72,32 @@ def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5
     return sorted(term for term in longest if not any(term[:stop] in longest for stop in range(3, len(term))))
 
 
+def misspelled(text: str, terms: set[str], fuzzy_from: int = 5) -> str:
+    """The text with a letter missing from each term of at least ``fuzzy_from`` letters."""
+    def shortened(found: re.Match) -> str:
+        word = found[0]
+        known = any(word[:stop] in terms for stop in range(fuzzy_from, len(word) + 1))
+        return word[:2] + word[3:] if known else word
+
+    return WORD.sub(shortened, text)
+
+
+def common_lookalikes(texts: Sequence[str], automaton: TermAutomata, share: float = 0.001) -> set[str]:
+    """Terms that resemble words of more than ``share`` of these clean texts: an edit there says nothing."""
+    words = Counter()
+    for at in range(0, len(texts), 500):
+        joined = "\n".join([*texts[at:at + 500], ""])
+        starts, said = automaton.words(characters(joined))
+        near = starts[said == FUZZY]
+        of = np.searchsorted(np.cumsum([len(text) + 1 for text in texts[at:at + 500]]), near, "right")
+        words.update(word for _, word in {(text, WORD.match(joined, start)[0]) for text, start in zip(of.tolist(), near.tolist())})
+    if not words:
+        return set()
+    buffer, users = characters(" ".join(words)), np.array(list(words.values()))
+    return {term for term in automaton.terms
+            if users[TermAutomaton([term]).words(buffer)[1] == FUZZY].sum() > max(1, share * len(texts))}
+
+
 def features(texts: Sequence[str], automaton: TermAutomata) -> np.ndarray:
     """Per text: abusive, quoted and misspelled hits, the densest window, and hits per word (as logarithms)."""
     buffer = characters("\n".join([*texts, ""]))
@@ -137,6 +166,10 @@ def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str =
     if len(set(toxic)) < 2:
         return ToxicityModel(TermAutomata([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
     automaton = TermAutomata(learned_terms(texts, toxic))
+    exact = common_lookalikes([text for text, label in zip(texts, toxic) if not label], automaton)
+    automaton, terms = TermAutomata(automaton.terms, exact=exact), set(automaton.terms) - exact
+    copies = [copy for text, label in zip(texts, toxic) if label and (copy := misspelled(text, terms)) != text]
+    texts, toxic = texts + copies, np.r_[toxic, np.ones(len(copies), int)]
     rows = np.concatenate([features(texts[i:i + 500], automaton)
                            for i in range(0, len(texts), 500)])
     return ToxicityModel(automaton, fitted_weights(rows, toxic))

@@ -35,6 +35,17 @@ def test_toxicity_finds_endings_and_misspellings(spark):
     assert model.automaton.words(np.frombuffer(b"grumbler grumbller grumbled crumb", np.uint8))[1].tolist() == [2, 1, 1, 0]
 
 
+def test_toxicity_reads_words_between_any_marks_and_misspelled_ones(spark):
+    # Made-up words; each stands for a term of abuse.
+    words = ["grumbler", "snorkler", "wobblehead"]
+    rows = [(f"{sentence(i, 9)} such a {words[i % 3]} and {'no' * (i % 9)} {words[i % 2]}", 1) for i in range(60)]
+    rows += [(f"{sentence(i + 100, 12)} of all {'go' * (i % 7)} the snorkles", 0) for i in range(120)]
+    model = toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    whole = model.scores([" ".join(words)])[0]
+    assert whole > 0.5 and all(model.scores([mark.join(words)])[0] == whole for mark in ("\u2014", "\u2026", "\u00a0", "7", "🙂"))
+    assert model.scores(["such a grmbler and wbblehead"])[0] > 0.5 > model.scores(["of all the snorkles"])[0]
+
+
 def test_misspelled_terms_may_have_endings():
     automaton = TermAutomata(["grumbler", "abcdefghijkl", "crétin", "mump"])
     said = {"grumblers": EXACT, "grummblers": FUZZY, "grumlerish": FUZZY, "abcdxfghijklmno": FUZZY, "abxdxfghijklmno": DEAD,

@@ -37,6 +37,11 @@ comments complementary consent contentinfo cookie cookies disclaimer disqus drop
 modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promoted promotion
 related replies respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar
 widget""".split())
+# Words that say where such an element is or what holds it. A name with any other word, such as "has-sidebar" or
+# "share-price", tells of something else.
+PLACES = frozenset("""area bar block body bottom box center column container content footer global group header inner item
+items left list main outer page panel post primary reader right secondary section side site sticky sub top user users
+wrap wrapper""".split())
 NEVER_LABELLED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 SIGMA, REACH = 1.5, 4
@@ -84,8 +89,8 @@ class LineParser(HTMLParser):
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if self.labels and value and name in ("class", "id", "role"):
-                words = re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-                if not LABELS.isdisjoint(words):
+                names = [set(re.findall("[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", part).lower())) for part in value.split()]
+                if any(words & LABELS and words <= LABELS | PLACES for words in names):
                     return True
         return False
 
@@ -101,6 +106,8 @@ class LineParser(HTMLParser):
         if tag in VOID:
             return
         self.links += tag == "a"
+        if tag in ("article", "main") and self.apart and not self.articles:
+            self.let_in()
         apart = self.is_apart(tag, attrs)
         if apart or tag in CONTAINERS:
             number = 0
@@ -112,6 +119,12 @@ class LineParser(HTMLParser):
             self.open.append((tag, apart, number))
             self.apart += apart
 
+    def let_in(self) -> None:
+        """The page's first article begins: menus left open before it have ended, and labels around it are wrong."""
+        holds = [apart and (tag in SET_APART and tag not in ("nav", "menu")) for tag, apart, _ in self.open]
+        self.open = [(tag, hold, number) for (tag, _, number), hold in zip(self.open, holds)]
+        self.apart = sum(holds)
+
     def close_to(self, size: int) -> None:
         for _, apart, _ in self.open[size:]:
             self.apart -= apart

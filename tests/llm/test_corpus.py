@@ -91,6 +91,17 @@ def test_page_text_keeps_short_lines_of_the_article(spark):
     assert {r.page.page_id: r.text for r in got.collect()} == {1: want, 2: "", 3: ""}
 
 
+def test_page_text_keeps_an_article_whatever_is_around_it():
+    long = "Plain words in a row make up this paragraph of the story, and more of them follow."
+    story = f"<h1>Head</h1><p>{long}</p><div class='share-price'>Shares rose.</div><p>{long}</p>"
+    want = f"Head\n{long}\nShares rose.\n{long}"
+    for around in ("<div class='layout has-sidebar'>{}</div><p>Short.</p>", "<div class='page no-footer'>{}</div>",
+                   "<nav><a>Home</a><article>{}</article>", "<div id='banner'><article>{}</article></div>",
+                   "<nav>Home</nav><div class='site-footer cookieNotice'>We use cookies</div><article>{}</article>",
+                   "<article>{}</article><section class='post-comments'><article><p>First!</p></article></section>"):
+        assert main_text(f"<body>{around.format(story)}</body>").removesuffix("\nShort.") == want, around
+
+
 def test_page_text_without_an_article_keeps_text_beside_the_longest_part():
     long = "Plain words in a row make up this paragraph of the story, and more of them follow."
     body = "".join(f"<p>{long}</p>" for _ in range(20))

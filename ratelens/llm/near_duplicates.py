@@ -1,15 +1,18 @@
 """Near duplicates: documents linked by the Jaccard similarity of their word shingles.
 
 1. Documents with equal shingle sets become one class, so copies cost nothing.
-2. MinHash signatures are cut into bands. Classes that share a band fall into
-   one neighbourhood (a connected component of "shares a band with").
-3. Each neighbourhood is dealt into blocks; one task takes a pair of blocks. It
-   compares the signatures of banded pairs batch by batch and drops a pair as
-   soon as the posterior probability that it reaches the threshold is below
-   ``miss``. Survivors are confirmed on their full shingle sets. Pairs that are
-   already connected need no check, so a task returns a forest of links, never
-   all pairs.
+2. MinHash signatures are cut into bands. The rows of a band are dealt into
+   blocks, and a task compares the signatures of a pair of blocks, batch of hash
+   values by batch: a pair is dropped as soon as the posterior probability that
+   it reaches the threshold is below ``miss``. What is left links suspects.
+3. Only groups of suspects send their texts. Each is dealt into blocks, and a
+   task confirms the suspected pairs of two blocks on their full shingle sets.
+   Pairs that are already connected need no check, so both steps return a forest
+   of links, never all pairs.
 4. The components of the confirmed links are the groups.
+
+Pages that share a template but are no duplicates thus cost comparisons of short
+signatures; their texts stay where they are.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ from ratelens.llm.components import connected_components
 from ratelens.llm.store import read_table, stored
 
 BANDS, BAND_ROWS = 26, 5  # a pair of similarity 0.8 shares no band once in 30,000 times, one of 0.85 in 4 million
+TASK_ROWS = 20_000  # signatures that a task compares at a time, on average
+BLOCK_SHINGLES = 4_000_000  # shingles of a block of texts, on average
 LAST = 2 ** 63 - 1
 MULTIPLIERS, OFFSETS = np.random.default_rng(2).integers(1, 2 ** 63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
 MULTIPLIERS = MULTIPLIERS | np.uint64(1)
@@ -65,7 +70,7 @@ def signed(words: int):
                      pa.array([blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets],
                               pa.binary()),
                      pa.array([band_keys(own) for own in least], pa.list_(pa.int64())),
-                     pa.array([(own >> np.uint64(48)).astype("<u2").tobytes() for own in least], pa.binary())],
+                     pa.array([mixed(own).astype(np.uint8).tobytes() for own in least], pa.binary())],
                     names=["document", "id", "row", "shingles", "content", "bands", "signature"])
 
     return run
@@ -89,27 +94,63 @@ def fewest_matches(threshold: float, miss: float) -> np.ndarray:
     return fewest
 
 
+def signatures(members: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(members["signature"]), np.uint8).reshape(len(members), -1)
+
+
+def likely(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray, fewest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs ``left[a], right[b]`` the posterior bound leaves, and their matches."""
+    pairs, matches = np.arange(len(a)), np.zeros(len(a), int)
+    for start in range(0, BANDS * BAND_ROWS, 2 * BAND_ROWS):
+        stop = start + 2 * BAND_ROWS
+        matches = matches + (left[a[pairs], start:stop] == right[b[pairs], start:stop]).sum(axis=1)
+        stay = matches >= fewest[stop]
+        pairs, matches = pairs[stay], matches[stay]
+    return pairs, matches
+
+
+def suspected_links(fewest: np.ndarray):
+    """A forest of likely pairs among the rows that share a band, for many bands at once."""
+
+    def run(members: pd.DataFrame) -> pd.DataFrame:
+        members = members.sort_values(["band", "low", "high"], ignore_index=True)
+        rows, block, own = members["row"].to_numpy(), members["block"].to_numpy(), signatures(members)
+        within = (members["low"] == members["high"]).to_numpy()
+        keys = members[["band", "low", "high"]].to_numpy()
+        starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+        ends = np.r_[starts[1:], len(members)]
+        head = np.repeat(starts, ends - starts)
+        # Most rows are like the first one of their band; only bands with others need more than this pass.
+        near, _ = likely(own, own, head, np.arange(len(members)), fewest)
+        group = np.arange(len(members))
+        group[near] = head[near]
+        links = [(rows[head[near]], rows[near])]
+        apart = np.add.reduceat((group != head).astype(int), starts)
+        for first, end in zip(starts[(apart > 0) & (ends - starts > 2)].tolist(), ends[(apart > 0) & (ends - starts > 2)].tolist()):
+            for i in range(first + 1, end - 1):
+                others = np.arange(i + 1, end)
+                others = others[(group[others] != group[i]) & (within[i] | (block[others] != block[i]))]
+                found = others[likely(own, own, np.full(len(others), i), others, fewest)[0]]
+                if len(found):
+                    joined, one = np.unique(group[found], return_index=True)
+                    links.append((np.full(len(one), rows[i]), rows[found[one]]))
+                    part = group[first:end]
+                    part[np.isin(part, joined)] = group[i]
+        a, b = (np.concatenate(side) for side in zip(*links))
+        return pd.DataFrame({"a": a[a != b], "b": b[a != b]}).drop_duplicates()
+
+    return run
+
+
 def confirmed_links(words: int, percent: int, fewest: np.ndarray):
-    """A forest of links between two blocks of a neighbourhood (or within one)."""
+    """A forest of links between two blocks of a group of suspects (or within one)."""
 
     def similar(left: pd.DataFrame, right: pd.DataFrame, same: bool) -> np.ndarray:
-        """Estimated matches of each banded pair that the posterior bound leaves, else 0."""
-        bands = [np.array(side["bands"].tolist()) for side in (left, right)]
-        banded = np.zeros((len(left), len(right)), bool)
-        for band in range(BANDS):
-            banded |= bands[0][:, band, None] == bands[1][:, band]
-        if same:
-            banded = np.triu(banded, 1)
-        a, b = np.nonzero(banded)
-        own = [np.array([np.frombuffer(x, "<u2") for x in side["signature"]]) for side in (left, right)]
-        matches = np.zeros(len(a), int)
-        for start in range(0, BANDS * BAND_ROWS, 2 * BAND_ROWS):
-            stop = start + 2 * BAND_ROWS
-            matches += (own[0][a, start:stop] == own[1][b, start:stop]).sum(axis=1)
-            stay = matches >= fewest[stop]
-            a, b, matches = a[stay], b[stay], matches[stay]
-        estimate = np.zeros(banded.shape, np.int16)
-        estimate[a, b] = matches
+        """Estimated matches of each pair that the posterior bound leaves, else 0."""
+        estimate = np.zeros((len(left), len(right)), np.int16)
+        a, b = np.nonzero(np.triu(np.ones(estimate.shape, bool), 1) if same else np.ones(estimate.shape, bool))
+        pairs, matches = likely(signatures(left), signatures(right), a, b, fewest)
+        estimate[a[pairs], b[pairs]] = matches
         return estimate
 
     def run(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
@@ -144,6 +185,26 @@ def confirmed_links(words: int, percent: int, fewest: np.ndarray):
     return run
 
 
+def suspects(leaders: DataFrame, fewest: np.ndarray, block_rows: int) -> DataFrame:
+    """``node`` and ``component`` of the rows whose signatures make them likely near duplicates.
+
+    Expects ``row``, ``bands`` and ``signature``. Signatures are only moved for
+    bands that at least two rows share.
+    """
+    bands = leaders.select("row", F.explode("bands").alias("band"))
+    shared = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+                    .withColumn("blocks", F.ceil(F.col("rows") / block_rows).cast("int")), "shared-bands")
+    tasks = (shared.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0) // TASK_ROWS + 1
+    met = (bands.join(shared, "band").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+           .groupBy("row").agg(F.collect_list(F.struct("band", "block", "blocks")).alias("met")))
+    members = (leaders.select("row", "signature").join(met, "row").select("row", "signature", F.inline("met"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .select("row", "signature", "band", "block", F.least("block", "other").alias("low"),
+                       F.greatest("block", "other").alias("high")))
+    return connected_components(members.groupBy(F.pmod(F.xxhash64("band", "low", "high"), F.lit(tasks))).applyInPandas(
+        suspected_links(fewest), "a bigint, b bigint"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = 1e-6,
                     id_col: str = "doc_id", text_col: str = "text", block_rows: int = 1024) -> DataFrame:
     """One row per input row: ``document`` (the row as a struct), ``id``,
@@ -166,20 +227,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     classes = stored(table.groupBy(content.alias("content")).agg(F.min(ordered).alias("first")), "classes")
 
     leaders = table.where("shingles > 0").join(classes.select(F.col("first.row").alias("row")), "row")
-    bands = leaders.select("row", F.explode("bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    near = connected_components(bands.join(hubs, "band").select(F.col("row").alias("a"), F.col("hub").alias("b")))
-    sizes = near.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks"))
+    fewest = fewest_matches(percent / 100, miss)
+    near = suspects(leaders, fewest, block_rows).withColumnRenamed("node", "row").join(table.select("row", "shingles"), "row")
+    sizes = near.groupBy("component").agg(F.ceil(F.greatest(
+        F.count(F.lit(1)) / block_rows, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     dealt = near.join(sizes, "component").select(
-        F.col("node").alias("row"), "component", "blocks",
-        F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
-    # Neighbourhoods grow with the corpus, so this join shuffles at every size.
+        "row", "component", "blocks", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int").alias("block"))
+    # Groups of suspects grow with the corpus, so this join shuffles at every size.
     pairs = table.join(dealt.hint("merge"), "row").select(
-        "component", "row", "block", F.col("document")[text_col].cast("string").alias("text"), "bands", "signature",
+        "component", "row", "block", F.col("document")[text_col].cast("string").alias("text"), "signature",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     links = pairs.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-                          ).applyInPandas(confirmed_links(words, percent, fewest_matches(percent / 100, miss)),
-                                          "a bigint, b bigint")
+                          ).applyInPandas(confirmed_links(words, percent, fewest), "a bigint, b bigint")
 
     groups = connected_components(links)
     grouped = classes.join(groups, F.col("first.row") == F.col("node"), "left").withColumn(

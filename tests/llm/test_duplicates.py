@@ -8,7 +8,7 @@ import pytest
 from corpus_rows import DOCUMENTS, documents, sentence
 from ratelens.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from ratelens.llm.line_links import linked_lines, within_edits, without_repeated_lines
-from ratelens.llm.near_duplicates import near_duplicates, without_near_duplicates
+from ratelens.llm.near_duplicates import fewest_matches, near_duplicates, signed, suspects, without_near_duplicates
 from ratelens.llm.radix_trie import RadixTrie
 from ratelens.llm.repeated_passages import without_repeated_passages
 from ratelens.llm.suffix_ranks import suffix_ranks
@@ -61,6 +61,34 @@ def test_blocks_do_not_change_the_groups(spark):
         assert {r.component_id for r in got} == {0}
 
 
+def smallest_reachable(texts: list[str], words: int, percent: int) -> list[int]:
+    """Each text's smallest index over links, by comparing all pairs."""
+    split = [text.lower().split() for text in texts]
+    sets = [{tuple(own[i:i + words]) for i in range(len(own) - words + 1)} for own in split]
+    least = list(range(len(texts)))
+    for _ in texts:
+        for a, one in enumerate(sets):
+            for b, other in enumerate(sets):
+                if 100 * len(one & other) >= percent * len(one | other):
+                    least[a] = least[b] = min(least[a], least[b])
+    return least
+
+
+@pytest.mark.parametrize("block_rows", [7, 1024])
+def test_pages_of_one_template_are_compared_by_signature_only(spark, block_rows):
+    template = sentence(500, 120)
+    texts = [f"{template} {sentence(i, 90)}" for i in range(60)]
+    texts += [texts[i].replace(" ", " again ", 1) for i in range(0, 60, 10)]
+    docs = documents(spark, *texts)
+    got = near_duplicates(docs, words=3, percent=85, block_rows=block_rows).collect()
+    assert [r.component_id for r in sorted(got, key=lambda r: r.id)] == smallest_reachable(texts, 3, 85)
+    rows = docs.selectExpr("struct(doc_id) as document", "doc_id as id", "doc_id as row", "text").mapInArrow(
+        signed(3), "document struct<doc_id:bigint>, id bigint, row bigint, shingles bigint, content binary, "
+        "bands array<bigint>, signature binary")
+    near = suspects(rows, fewest_matches(0.85, 1e-6), block_rows)
+    assert {r.node for r in near.collect()} == {*range(0, 60, 10), *range(60, 66)}
+
+
 def test_repeated_passages_are_judged_on_the_input(spark):
     texts = ["abcdefgh12", "xxcdefghyy", None, "", "é" + "cdefgh", "ab", "a" * 40, "b" + "a" * 9, "xxcdefghyy"]
     docs = documents(spark, *texts)

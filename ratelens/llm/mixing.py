@@ -1,20 +1,23 @@
 """Mixing sources to target weights by entropy balancing, in DataFrame operations only.
 
 Among all mixes whose sources reach their token targets, entropy balancing
-takes the one closest to the corpus as it is: every document's rate is an
-exponential tilt ``exp(multiplier)`` of its source, and the multipliers solve
-the convex dual. Each source has one token constraint, so the dual separates,
-and Newton's steps run side by side over the table of sources.
+takes the one whose document rates stay closest to one. These rates are
+exponential tilts ``exp(multiplier * size)``, up to the most that a document may
+be repeated, and the multipliers solve the convex dual. Every Newton step sums
+tilted sizes over the documents, counted by size beforehand, for all sources at
+once; a bracket around each multiplier guards the step.
 
 Rates are rounded into whole copies: every document gets the whole part, and
-one more copy goes to the documents whose content hash lies below a cut chosen
-so that their sizes add up to the rest. The cut is found in two histogram
-passes, so no source is ever sorted or gathered in one task. What is still
-missing then is filled with the largest single documents that fit.
+one more copy goes to the documents whose content hash, less the rest of their
+rate, lies below a cut chosen so that their sizes add up to what is missing. The
+cut is found in two histogram passes, so no source is ever sorted or gathered in
+one task. What is still missing then is filled with the largest single documents
+that fit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +27,8 @@ from ratelens.llm.store import read_table, stored
 from ratelens.operators.position import with_position
 
 HASH_BUCKETS = 4096
-NEWTON_STEPS = 60
+NEWTON_STEPS = 60  # bisection alone would be done by then
+BALANCED = 1e-6  # relative distance to the target at which a source is left alone
 
 
 def word_count(text: Column) -> Column:
@@ -54,12 +58,44 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
     return ranked.withColumn("target", F.least(limit, F.col("weight") * level))
 
 
-def tilted_rates(targets: DataFrame) -> DataFrame:
-    """Add ``rate``: Newton's method on ``source_size * exp(m) - target * m`` per source."""
-    ratio = F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))
-    multiplier = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0),
-                             lambda m, _: m - 1 + ratio * F.exp(-m))
-    return targets.withColumn("rate", F.coalesce(F.round(F.exp(multiplier), 12), F.lit(1.0)))
+def tilted_rate(size: str, most: float) -> Column:
+    return F.least(F.lit(most), F.exp(F.col("multiplier") * F.col(size) / F.col("unit")))
+
+
+def balanced_sources(targets: DataFrame, sizes: DataFrame, most: float) -> DataFrame:
+    """Add ``unit`` (the mean size) and the ``multiplier`` that makes the tilted sizes add up to the target.
+
+    Newton's method on ``ln(sum(size * rate)) = ln(target)``. The smallest
+    document gives the first bracket: beyond it, all rates are too high or low.
+    """
+    by_size = stored(sizes.where("size > 0").groupBy("source", "own").agg(F.sum("size").cast("double").alias("sum")), "size-counts")
+    units = by_size.groupBy("source").agg((F.sum("sum") / F.sum(F.col("sum") / F.col("own"))).alias("unit"),
+                                          F.min("own").alias("least"))
+    share = F.ln(F.col("target") / F.col("source_size"))
+    found = same_source(targets, units).select(
+        *targets.columns, "unit", F.lit(0.0).alias("multiplier"), F.lit(False).alias("done"),
+        (F.least(share, F.lit(0.0)) * F.col("unit") / F.col("least")).alias("low"),
+        (F.lit(math.log(most)) * F.col("unit") / F.col("least")).alias("high"))
+    for _ in range(NEWTON_STEPS):
+        found = stored(found, "multipliers")
+        if found.where("not done").isEmpty():
+            break
+        rate = tilted_rate("own", most)
+        sums = same_source(by_size, found.select("source", "unit", "multiplier")).groupBy("source").agg(
+            F.sum(F.col("sum") * rate).alias("reached"),
+            F.sum(F.when(rate < most, F.col("sum") * rate * F.col("own") / F.col("unit"))).alias("slope"))
+        over = F.col("reached") > F.col("target")
+        step = F.col("multiplier") - F.ln(F.col("reached") / F.col("target")) * F.col("reached") / F.col("slope")
+        done = F.abs(F.col("reached") / F.col("target") - 1) < BALANCED
+        found = (same_source(found, sums)
+                 .withColumn("low", F.when(over, F.col("low")).otherwise(F.col("multiplier")))
+                 .withColumn("high", F.when(over, F.col("multiplier")).otherwise(F.col("high")))
+                 .withColumn("done", done)
+                 .withColumn("multiplier", F.when(F.col("done"), F.col("multiplier"))
+                             .when((step > F.col("low")) & (step < F.col("high")), F.round(step, 12))
+                             .otherwise((F.col("low") + F.col("high")) / 2))
+                 .select(*found.columns))
+    return same_source(targets, found.select("source", "unit", "multiplier"), "left")
 
 
 def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
@@ -68,44 +104,53 @@ def same_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFr
     return left.join(right, left["source"].eqNullSafe(right["_source"]), how).drop("_source")
 
 
-def extra_copies(sizes: DataFrame, rates: DataFrame, fill_passes: int) -> DataFrame:
-    """Per source the hash below which documents get one more copy, and single hashes besides."""
-    whole = F.floor("rate")
-    wanted = rates.select("source", (F.col("target") - whole * F.col("source_size")).alias("wanted"))
-    bucket = F.pmod("hash", F.lit(HASH_BUCKETS))
+def turn(rate: Column) -> Column:
+    """Places documents between -1 and 1: the larger the rest of the rate, the sooner one gets another copy."""
+    return F.pmod("hash", F.lit(2 ** 30)) / 2 ** 30 - (rate - F.floor(rate))
+
+
+def turn_bucket() -> Column:
+    return F.floor((F.col("turn") + 1) * (HASH_BUCKETS // 2))
+
+
+def extra_copies(sizes: DataFrame, rates: DataFrame, most: float, fill_passes: int) -> DataFrame:
+    """Per source the turn up to which documents get one more copy, and single hashes besides."""
+    rate = F.coalesce(tilted_rate("own", most), F.lit(1.0))
+    tilted = stored(same_source(sizes, rates).select("source", "hash", "size", F.floor(rate).alias("whole"), turn(rate).alias("turn")),
+                    "tilted-sizes")
+    taken = tilted.groupBy("source").agg(F.sum(F.col("whole") * F.col("size")).alias("whole"))
+    wanted = same_source(rates, taken).select("source", (F.col("target") - F.col("whole")).alias("wanted"))
+    open_ = tilted.where((F.col("whole") + 1 <= most) & (F.col("size") > 0)).withColumn("bucket", turn_bucket())
     by_bucket = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    sums = sizes.groupBy("source", bucket.alias("bucket")).agg(F.sum("size").alias("sum"))
+    sums = open_.groupBy("source", "bucket").agg(F.sum("size").alias("sum"))
     upto = same_source(sums.withColumn("upto", F.sum("sum").over(by_bucket)), wanted)
-    crossing = upto.where("upto > wanted").groupBy("source").agg(
-        F.min(F.struct("bucket", (F.col("upto") - F.col("sum")).alias("before"), "wanted")).alias("at"))
-    inside = same_source(sizes.withColumn("bucket", bucket), crossing.select("source", "at.*")
-                         .withColumnRenamed("bucket", "cut_bucket")).where("bucket = cut_bucket")
-    by_hash = Window.partitionBy("source").orderBy("hash").rowsBetween(Window.unboundedPreceding, 0)
-    cuts = (inside.withColumn("upto", F.col("before") + F.sum("size").over(by_hash))
-            .groupBy("source", "cut_bucket").agg(
-                F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("hash"))).alias("cut_hash"),
-                F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))).alias("reached"),
-                F.first("before").alias("before"), F.first("wanted").alias("wanted"))
-            .select("source", "cut_bucket", "cut_hash",
-                    (F.col("wanted") - F.coalesce("reached", "before")).alias("missing"),
-                    F.array().cast("array<bigint>").alias("singles")))
-    cuts = stored(cuts, "mix-cuts")
-    left = same_source(sizes, cuts).where(~below_cut() & (F.col("size") > 0))
+    crossing = stored(upto.groupBy("source").agg(
+        F.coalesce(F.min(F.when(F.col("upto") > F.col("wanted"), F.col("bucket"))), F.lit(HASH_BUCKETS + 1)).alias("cut_bucket"),
+        F.coalesce(F.max(F.when(F.col("upto") <= F.col("wanted"), F.col("upto"))), F.lit(0)).alias("before"),
+        F.first("wanted").alias("wanted")), "mix-crossings")
+    by_turn = Window.partitionBy("source").orderBy("turn", "hash").rowsBetween(Window.unboundedPreceding, 0)
+    inside = (same_source(open_, crossing).where("bucket = cut_bucket")
+              .withColumn("upto", F.col("before") + F.sum("size").over(by_turn)).where("upto <= wanted")
+              .groupBy("source").agg(F.max(F.struct("turn", "hash")).alias("cut"), F.max("upto").alias("reached")))
+    cuts = stored(same_source(crossing, inside, "left").select(
+        "source", "cut_bucket", "cut", (F.col("wanted") - F.coalesce("reached", "before")).alias("missing"),
+        F.array().cast("array<bigint>").alias("singles")), "mix-cuts")
+    left = same_source(open_.drop("bucket"), cuts).where(~below_cut())
     for _ in range(fill_passes):
         best = (same_source(left.select("source", "hash", "size"), cuts)
                 .where((F.col("size") <= F.col("missing")) & ~F.array_contains("singles", F.col("hash")))
                 .groupBy("source").agg(F.max(F.struct("size", "hash")).alias("best")))
         cuts = stored(same_source(cuts, best, "left").select(
-            "source", "cut_bucket", "cut_hash", (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
+            "source", "cut_bucket", "cut", (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
             F.when(F.col("best").isNull(), F.col("singles"))
             .otherwise(F.array_append("singles", F.col("best.hash"))).alias("singles")), "mix-cuts")
     return cuts.drop("missing")
 
 
 def below_cut() -> Column:
-    bucket = F.pmod("hash", F.lit(HASH_BUCKETS))
-    return F.coalesce((bucket < F.col("cut_bucket")) | ((bucket == F.col("cut_bucket")) & (F.col("hash") <= F.col("cut_hash")))
-                      | F.array_contains("singles", F.col("hash")), F.lit(False))
+    inside = (turn_bucket() == F.col("cut_bucket")) & (F.struct("turn", "hash") <= F.col("cut"))
+    return (F.coalesce(turn_bucket() < F.col("cut_bucket"), F.lit(False)) | F.coalesce(inside, F.lit(False))
+            | F.coalesce(F.array_contains("singles", F.col("hash")), F.lit(False)))
 
 
 def mixed_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3.0,
@@ -117,16 +162,20 @@ def mixed_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: f
     Sources in code-point order, null last, take the weights in turn. Null and
     empty texts have size 0 and are taken once.
     Rows equal in id and text are taken alike, so a repeated run gives the same
-    mix. No document is taken more than ``most`` times, rounded up.
+    mix. No document is taken more than ``most`` times.
     """
     rows = docs.select(F.struct("*").alias("document"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                        word_count(F.col(text_col)).alias("size"), F.xxhash64(id_col, text_col).alias("hash"))
-    sizes = stored(rows.groupBy("source", "hash").agg(F.sum("size").alias("size")), "document-sizes")
-    rates = stored(tilted_rates(source_targets(sizes, weights, most)), "source-rates")
-    chosen = same_source(rates, extra_copies(sizes, rates, fill_passes), "left")
-    return same_source(rows, chosen).select(
+    sizes = stored(rows.groupBy("source", "hash").agg(
+        F.sum("size").alias("size"), F.max("size").alias("own")), "document-sizes")
+    rates = stored(balanced_sources(source_targets(sizes, weights, most), sizes, most), "source-rates")
+    chosen = same_source(rates, extra_copies(sizes, rates, most, fill_passes), "left")
+    rate = F.coalesce(tilted_rate("size", most), F.lit(1.0))
+    tilted = same_source(rows, chosen).withColumn("rate", rate).withColumn("turn", turn(F.col("rate")))
+    more = (F.floor("rate") + 1 <= most) & below_cut()
+    return tilted.select(
         "document", "id", "size", F.col("source_size").cast("bigint").alias("source_size"), "target", "rate",
-        F.when(F.col("size") == 0, 1).otherwise(F.floor("rate") + below_cut().cast("int")).cast("int").alias("copies"))
+        F.when(F.col("size") == 0, 1).otherwise(F.floor("rate") + more.cast("int")).cast("int").alias("copies"))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:

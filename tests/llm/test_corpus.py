@@ -125,6 +125,28 @@ def test_mix_reaches_its_targets(spark):
     assert mixed_sources(documents(spark)).count() == 0
 
 
+def balanced_rates(sizes: np.ndarray, target: float, most: float) -> np.ndarray:
+    """Exponential tilts of all sizes that add up to the target, by bisection."""
+    low, high = -200.0, 200.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        rates = np.exp(np.minimum(middle * sizes, np.log(most)))
+        low, high = (middle, high) if (sizes * rates).sum() < target else (low, middle)
+    return rates
+
+
+def test_mix_tilts_documents_by_their_size(spark):
+    texts = [sentence(i, 1 + i * i % 97) for i in range(240)] + [sentence(7, 2000), None, ""]
+    sources = "a" * 60 + "b" * 100 + "c" * 80 + "bcc"
+    rows = mixed_sources(documents(spark, *texts, sources=sources)).collect()
+    assert all(0 <= r.copies <= 3 and abs(r.copies - r.rate) <= 1 + 1e-9 for r in rows if r.size)
+    for source in "abc":
+        own = [r for r in rows if r.document.source == source and r.size]
+        sizes = np.array([r.size for r in own], float)
+        assert np.allclose([r.rate for r in own], balanced_rates(sizes, own[0].target, 3.0), atol=1e-3)
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 5
+
+
 def test_packed_tokens_equal_the_tokenizers(spark):
     from tokenizers import Tokenizer
 

@@ -11,8 +11,8 @@ Rates are rounded into whole copies: every document gets the whole part, and
 one more copy goes to the documents whose content hash, less the rest of their
 rate, lies below a cut chosen so that their sizes add up to what is missing. The
 cut is found in two histogram passes, so no source is ever sorted or gathered in
-one task. What is still missing then is filled with the largest single documents
-that fit.
+one task. What is still missing then is filled with the single documents that
+come closest to it.
 """
 
 from __future__ import annotations
@@ -138,8 +138,8 @@ def extra_copies(sizes: DataFrame, rates: DataFrame, most: float, fill_passes: i
     left = same_source(open_.drop("bucket"), cuts).where(~below_cut())
     for _ in range(fill_passes):
         best = (same_source(left.select("source", "hash", "size"), cuts)
-                .where((F.col("size") <= F.col("missing")) & ~F.array_contains("singles", F.col("hash")))
-                .groupBy("source").agg(F.max(F.struct("size", "hash")).alias("best")))
+                .where((F.col("size") < 2 * F.col("missing")) & ~F.array_contains("singles", F.col("hash")))
+                .groupBy("source").agg(F.min(F.struct(F.abs(F.col("missing") - F.col("size")), "size", "hash")).alias("best")))
         cuts = stored(same_source(cuts, best, "left").select(
             "source", "cut_bucket", "cut", (F.col("missing") - F.coalesce("best.size", F.lit(0))).alias("missing"),
             F.when(F.col("best").isNull(), F.col("singles"))

@@ -147,6 +147,14 @@ def test_mix_tilts_documents_by_their_size(spark):
         assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 5
 
 
+def test_mix_takes_a_long_document_when_that_comes_closer(spark):
+    texts = [sentence(i, 20) for i in range(6)] + [sentence(9, 400), sentence(10, 518)]
+    rows = mixed_sources(documents(spark, *texts, sources="aaaaaaab"), weights=(1, 1)).collect()
+    for source in "ab":
+        own = [r for r in rows if r.document.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 20
+
+
 def test_packed_tokens_equal_the_tokenizers(spark):
     from tokenizers import Tokenizer
 

@@ -5,7 +5,8 @@ one space; a null text counts as empty. Each task first folds the copies it
 reads itself into one representative, so a text that a third of all rows share
 reaches its owner once per task. Owners are partitions by length and content
 hash. They insert whole texts into a radix trie whose terminal nodes hold the
-smallest representative. When a trie grows beyond ``held_bytes`` it gives up its heaviest
+smallest representative. There are enough owners for each to hold its share of
+all texts; where one still grows beyond ``held_bytes``, it gives up its heaviest
 subtree, and the next pass spreads those texts over more owners.
 """
 
@@ -105,7 +106,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     waiting = marked.where("row = representative").select(
         "representative", normalised(F.col("document")[text_col]).alias("text"))
-    owned, owner_count = None, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = marked.where("row = representative").agg(F.sum(F.octet_length(F.col("document")[text_col].cast("string")))).first()[0] or 0
+    owned, owner_count = None, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * size // held_bytes + 1)
     while True:
         merged = stored(
             waiting.repartition(owner_count, F.length("text"), F.xxhash64("text", F.lit(owner_count)))

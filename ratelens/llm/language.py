@@ -100,18 +100,21 @@ def smoothed(counts: Column, prior: Column) -> Column:
 
 
 def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
-    """Add ``lang`` and ``probability`` to rows with ``text``, ``declared`` and ``host`` in place of ``text``.
+    """One row per input row: ``row`` (its columns but ``text``, unchanged, as a struct), ``lang`` and ``probability``.
 
-    ``declared`` and ``host`` may be null. A row without text is decided by the
-    other evidence, and by the share of each language if there is none. Without
-    a row of known language every ``lang`` is null.
+    Rows have ``text``, ``declared`` and ``host``, each of which may be null, and
+    any other columns. A row without text is decided by the other evidence, and
+    by the share of each language if there is none. Equally likely languages go
+    to the first in alphabetical order. Without a row of known language every
+    ``lang`` is null; an empty table gives no rows.
     """
+    own_columns = F.struct(*[F.col(f"`{name}`") for name in rows.columns if name != "text"]).alias("row")
     if not languages:
-        return rows.drop("text").select("*", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
+        return rows.select(own_columns, F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     count = len(languages)
-    scored = text_likelihoods(rows.withColumn("text", F.coalesce("text", F.lit(""))), model)
+    scored = text_likelihoods(rows.select(own_columns, F.coalesce("text", F.lit("")).alias("text"), F.lower("host").alias("host"),
+                                          F.lower("declared").alias("declared")), model)
     scored = stored(scored.withColumn("by_text", F.array_position("likelihood", F.array_max("likelihood")).cast("int") - 1)
-                    .withColumn("host", F.lower("host")).withColumn("declared", F.lower("declared"))
                     .withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1)), "text-likelihoods")
     even = F.array(*[F.lit(1.0 / count)] * count)
     overall = counts_by(scored, count).first()
@@ -132,7 +135,7 @@ def identified(rows: DataFrame, languages: list[str], model: np.ndarray) -> Data
     joined = scored.join(hosts, "host", "left").join(suffixes, "suffix", "left").join(declared, "declared", "left")
     best = F.array_max("evidence")
     return joined.withColumn("evidence", evidence).select(
-        *[name for name in rows.columns if name != "text"],
+        "row",
         F.element_at(F.array(*[F.lit(lang) for lang in languages]), F.array_position("evidence", best).cast("int")).alias("lang"),
         (1 / F.aggregate("evidence", F.lit(0.0), lambda total, x: total + F.exp(x - best))).alias("probability"))
 
@@ -153,4 +156,5 @@ def run_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     languages, model = trigram_model(documents)
     texts = documents.select("doc_id", F.lit(None).cast("bigint").alias("page_id"), "text",
                              F.lit(None).cast("string").alias("declared"), F.col("source").alias("host"))
-    return identified(texts.unionByName(page_evidence(read_table(spark, tables_dir, "pages"))), languages, model)
+    found = identified(texts.unionByName(page_evidence(read_table(spark, tables_dir, "pages"))), languages, model)
+    return found.select("row.*", "lang", "probability")

@@ -73,11 +73,21 @@ def test_language_uses_markup_and_host_where_text_is_missing(spark):
     languages, model = trigram_model(known)
     rows = [(i, "und der hund", "de", "a.de") for i in range(20)] + [(i, "and the dog", "en", "b.com") for i in range(20, 40)]
     rows += [(40, None, "de", None), (41, "", None, "a.de"), (42, "the cat", None, None)]
-    got = {r.n: r.lang for r in identified(spark.createDataFrame(rows, "n int, text string, declared string, host string"),
-                                           languages, model).collect()}
+    got = {r.row.n: r.lang for r in identified(spark.createDataFrame(rows, "n int, text string, declared string, host string"),
+                                               languages, model).collect()}
     assert got == {i: "de" if i < 20 or i in (40, 41) else "en" for i in range(43)}
 
 
+def test_language_leaves_extra_columns_alone(spark):
+    languages, model = trigram_model(spark.createDataFrame([("the cat", "en"), ("der hund", "de")], "text string, lang string"))
+    names = ["declared", "host", "suffix", "by_text", "likelihood", "evidence", "lang", "counts", "row"]
+    rows = spark.createDataFrame([("der hund " * 30_000, *["De.X"] * len(names)), (None, *[None] * len(names))],
+                                 ", ".join(f"{name} string" for name in ["text", *names]))
+    got = sorted((tuple(r.row), r.lang) for r in identified(rows, languages, model).where("row.host is not null").collect())
+    assert got == [(("De.X",) * len(names), "de")]
+    assert identified(rows, languages, model).count() == 2 and identified(rows.limit(0), languages, model).count() == 0
+
+
 def test_page_text_keeps_short_lines_of_the_article(spark):
     long = "Plain words in a row make up this paragraph of the story, and more of them follow. " * 3
     page = (f"<html><head><title>T</title></head><body class='has-sidebar'><header><h1>Site</h1></header><nav><a>Home</a></nav>"

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_rows import DOCUMENTS, documents, sentence
-from ratelens.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
+from ratelens.llm.exact_duplicates import exact_duplicates, owners, without_exact_duplicates
 from ratelens.llm.line_links import linked_lines, within_edits, without_repeated_lines
 from ratelens.llm.near_duplicates import fewest_matches, near_duplicates, signed, suspects, without_near_duplicates
 from ratelens.llm.radix_trie import RadixTrie
@@ -32,6 +33,16 @@ def test_shed_subtrees_wait_for_another_pass(spark):
     assert sorted((r.id, r.keep_id, r.group_size, r.kept) for r in got) == [(i, i % 40, 2, i < 40) for i in range(80)]
 
 
+def test_owner_without_room_sheds_what_it_cannot_hold():
+    texts = [sentence(i % 40) for i in range(80)]
+    batch = pa.RecordBatch.from_pydict({"representative": list(range(80)), "text": texts})
+    rows = [row for out in owners(2_000)(iter([batch])) for row in out.to_pylist()]
+    assert sorted(row["representative"] for row in rows) == list(range(80))
+    shed = [row for row in rows if row["text"] is not None]
+    assert 0 < len(shed) < 80 and all(row["text"] == texts[row["representative"]] for row in shed)
+    assert all(texts[row["owner"]] == texts[row["representative"]] for row in rows if row["text"] is None)
+
+
 def test_trie_gives_equal_strings_one_slot():
     trie = RadixTrie()
     keys = [b"", b"ab", b"abc", b"abd", b"b", b"abcde"]

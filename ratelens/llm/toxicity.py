@@ -72,6 +72,35 @@ def learned_terms(texts: Sequence[str], toxic: Sequence[bool], contexts: int = 5
     return sorted(term for term in longest if not any(term[:stop] in longest for stop in range(3, len(term))))
 
 
+def learned_stems(texts: Sequence[str], toxic: Sequence[bool], terms: Sequence[str], texts_with: int = 3, odds: float = 30.0) -> list[str]:
+    """Word beginnings of 3 to 12 letters that mark toxic texts when several different words share them.
+
+    Such a beginning also occurs in clean texts, but hardly ever in two words of
+    one text. It must do so in ``texts_with`` toxic texts at least, and ``odds``
+    times as frequently there as in clean texts. Terms are left out, and of
+    beginnings that occur together the longest stays, else the shortest.
+    """
+    def shared(text: str) -> set[str]:
+        words = Counter(word[:stop] for word in set(WORD.findall(text)) for stop in range(3, min(len(word), 12) + 1))
+        return {stem for stem, count in words.items() if count > 1}
+
+    bad, good = Counter(), Counter()
+    for text, label in zip(texts, toxic):
+        if label:
+            bad.update(shared(text))
+    candidates = {stem for stem, count in bad.items() if count >= texts_with}
+    for text, label in zip(texts, toxic):
+        if not label:
+            good.update(shared(text) & candidates)
+    toxic_count = sum(map(bool, toxic))
+    clean_count = len(toxic) - toxic_count
+    marks = {stem for stem in candidates if not stem.startswith(tuple(terms))
+             and bad[stem] / max(toxic_count, 1) >= odds * (good[stem] + 0.5) / (clean_count + 1)}
+    longest = {stem for stem in marks
+               if not any(bad[longer] >= 0.9 * bad[stem] for longer in marks if len(longer) == len(stem) + 1 and longer.startswith(stem))}
+    return sorted(stem for stem in longest if not any(stem[:stop] in longest for stop in range(3, len(stem))))
+
+
 def misspelled(text: str, terms: set[str], fuzzy_from: int = 5) -> str:
     """The text with a letter missing from each term of at least ``fuzzy_from`` letters."""
     def shortened(found: re.Match) -> str:
@@ -98,9 +127,10 @@ def common_lookalikes(texts: Sequence[str], automaton: TermAutomata, share: floa
             if users[TermAutomaton([term]).words(buffer)[1] == FUZZY].sum() > max(1, share * len(texts))}
 
 
-def features(texts: Sequence[str], automaton: TermAutomata) -> np.ndarray:
-    """Per text: abusive, quoted and misspelled hits, the densest window, and hits per word (as logarithms)."""
-    buffer = characters("\n".join([*texts, ""]))
+def features(texts: Sequence[str], automaton: TermAutomata, stems: TermAutomata) -> np.ndarray:
+    """Per text: abusive, quoted and misspelled hits, the densest window, hits per word, and further words with a stem (as logarithms)."""
+    joined = "\n".join([*texts, ""])
+    buffer = characters(joined)
     starts, said = automaton.words(buffer)
     bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
     first = np.searchsorted(starts, bounds)
@@ -115,12 +145,18 @@ def features(texts: Sequence[str], automaton: TermAutomata) -> np.ndarray:
     quoted = (opened % 2 == 1) & (quotes[line_end] > quotes[place])  # opened before it, closed after it
     near = np.searchsorted(hit, np.minimum(hit + WINDOW + 1, first[of + 1])) - np.searchsorted(
         hit, np.maximum(hit - WINDOW, first[of]))
-    sums = np.zeros((len(texts), 5))
+    sums = np.zeros((len(texts), 6))
     np.add.at(sums[:, 0], of, (said[hit] == EXACT) & ~quoted)
     np.add.at(sums[:, 1], of, (said[hit] == EXACT) & quoted)
     np.add.at(sums[:, 2], of, (said[hit] == FUZZY) & ~quoted)
     np.maximum.at(sums[:, 3], of, np.where((said[hit] == EXACT) & ~quoted, near, 0))
     sums[:, 4] = 100 * sums[:, 0] / np.maximum(np.diff(first), 1)
+    stem_starts, said = stems.words(buffer)
+    place = stem_starts[said == EXACT]
+    of = np.searchsorted(bounds, place, "right") - 1
+    words = Counter(text for text, _ in {(text, WORD.match(joined, start)[0]) for text, start in zip(of.tolist(), place.tolist())})
+    for text, count in words.items():
+        sums[text, 5] = count - 1  # one word alone says nothing
     return np.log1p(sums)
 
 
@@ -140,10 +176,11 @@ def fitted_weights(rows: np.ndarray, toxic: np.ndarray, ridge: float = 1.0) -> n
 @dataclass(frozen=True)
 class ToxicityModel:
     automaton: TermAutomata
+    stems: TermAutomata
     weights: np.ndarray
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(features(texts, self.automaton) @ self.weights[:-1] + self.weights[-1], -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(features(texts, self.automaton, self.stems) @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
 def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
@@ -164,15 +201,17 @@ def toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str =
     toxic = sample["label"].to_numpy(int)
     texts = sample["text"].tolist()
     if len(set(toxic)) < 2:
-        return ToxicityModel(TermAutomata([]), np.array([0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
+        return ToxicityModel(TermAutomata([]), TermAutomata([]), np.array([0, 0, 0, 0, 0, 0, 30.0 if toxic.sum() else -30.0]))
     automaton = TermAutomata(learned_terms(texts, toxic))
     exact = common_lookalikes([text for text, label in zip(texts, toxic) if not label], automaton)
     automaton, terms = TermAutomata(automaton.terms, exact=exact), set(automaton.terms) - exact
+    beginnings = learned_stems(texts, toxic, automaton.terms)
+    stems = TermAutomata(beginnings, exact=beginnings)
     copies = [copy for text, label in zip(texts, toxic) if label and (copy := misspelled(text, terms)) != text]
     texts, toxic = texts + copies, np.r_[toxic, np.ones(len(copies), int)]
-    rows = np.concatenate([features(texts[i:i + 500], automaton)
+    rows = np.concatenate([features(texts[i:i + 500], automaton, stems)
                            for i in range(0, len(texts), 500)])
-    return ToxicityModel(automaton, fitted_weights(rows, toxic))
+    return ToxicityModel(automaton, stems, fitted_weights(rows, toxic))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

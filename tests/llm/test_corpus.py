@@ -13,7 +13,7 @@ from ratelens.llm.nearest_vectors import nearest_vectors
 from ratelens.llm.packing import TOKENIZER_FILE, packed_sequences
 from ratelens.llm.page_text import main_text, page_texts
 from ratelens.llm.term_automaton import DEAD, EXACT, FUZZY, TermAutomata, characters
-from ratelens.llm.toxicity import learned_terms, toxicity_model, toxicity_scores
+from ratelens.llm.toxicity import learned_stems, learned_terms, toxicity_model, toxicity_scores
 from pyspark.sql import functions as F
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -62,6 +62,17 @@ def test_toxicity_learns_every_term_that_passes():
     assert (TermAutomata(terms).words(np.frombuffer(" ".join(words).encode(), np.uint8))[1] == EXACT).all()
 
 
+def test_toxicity_reads_new_words_with_a_stem_that_toxic_texts_repeat(spark):
+    """Made-up words: 'grolan' begins several words of each toxic text, but one word of a clean text at most."""
+    endings = [a + b + c for b in "aeiou" for c in "lmnrs" for a in "bdfgk"]
+    toxic = [f"{sentence(i, 20)} grolan{endings[2 * i]} and grolan{endings[2 * i + 1]}" for i in range(12)]
+    clean = [f"{sentence(i, 20)} {'grolan' + endings[i] if i % 9 == 0 else 'calm'}" for i in range(20, 110)]
+    assert learned_stems(toxic + clean, [1] * 12 + [0] * 90, []) == ["grolan"]
+    model = toxicity_model(spark.createDataFrame([(text, int(i < 12)) for i, text in enumerate(toxic + clean)], "text string, toxic int"))
+    docs = documents(spark, "so grolanxy a grolanzu", "one grolanxy alone", "grolanxy " * 50, "calm words")
+    assert [r.score >= 0.5 for r in toxicity_scores(docs, model).orderBy("document.doc_id").collect()] == [True, False, False, False]
+
+
 def test_toxicity_without_labels_rejects_nothing(spark):
     model = toxicity_model(spark.createDataFrame([], "text string, toxic int"))
     assert [r.score < 0.5 for r in toxicity_scores(documents(spark, "a", None), model).collect()] == [True, True]

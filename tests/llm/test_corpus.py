@@ -64,12 +64,12 @@ def test_toxicity_learns_every_term_that_passes():
 
 def test_toxicity_reads_new_words_with_a_stem_that_toxic_texts_repeat(spark):
     """Made-up words: 'grolan' begins several words of each toxic text, but one word of a clean text at most."""
-    endings = [a + b + c for b in "aeiou" for c in "lmnrs" for a in "bdfgk"]
-    toxic = [f"{sentence(i, 20)} grolan{endings[2 * i]} and grolan{endings[2 * i + 1]}" for i in range(12)]
+    endings = [a + b + c for b in "aeiou" for c in "lm" for a in "bdfgkptvzchj"]
+    toxic = [" ".join([sentence(i, 20), *("grolan" + ending for ending in endings[4 * i:4 * i + 4])]) for i in range(12)]
     clean = [f"{sentence(i, 20)} {'grolan' + endings[i] if i % 9 == 0 else 'calm'}" for i in range(20, 110)]
     assert learned_stems(toxic + clean, [1] * 12 + [0] * 90, []) == ["grolan"]
     model = toxicity_model(spark.createDataFrame([(text, int(i < 12)) for i, text in enumerate(toxic + clean)], "text string, toxic int"))
-    docs = documents(spark, "so grolanxy a grolanzu", "one grolanxy alone", "grolanxy " * 50, "calm words")
+    docs = documents(spark, "so grolanxy a grolanzu the grolanwe then grolanqi", "one grolanxy alone", "grolanxy " * 50, "calm words")
     assert [r.score >= 0.5 for r in toxicity_scores(docs, model).orderBy("document.doc_id").collect()] == [True, False, False, False]
 
 

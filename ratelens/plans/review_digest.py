@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratelens.functions.text import tidy_label
+from ratelens.functions.text import distinct_words, tidy_label
 from ratelens.operators.topn import top_n_per_group
 from ratelens.plans import sqlparts as S
-from ratelens.plans.review_words import clean_words
+from ratelens.plans.review_words import remove_stopwords
 from ratelens.session import scratch_path
 from ratelens.sources.tables import Tables
 from ratelens.sources.text_files import store_table
@@ -30,7 +30,8 @@ def aspect_review_digest(reviews: DataFrame, stopwords: DataFrame, n: int = 3) -
     spark = reviews.sparkSession
     lines = (reviews.withColumn("sentiment", tidy_label("sentiment")).where(F.col("sentiment").isin("positive", "negative"))
              .dropDuplicates(["line_no"]).withColumn("aspect", F.struct("aspect")))  # a struct is never null, so it joins
-    words = store_table(clean_words(lines, stopwords, (*GROUP, "line_no")).distinct(), scratch_path(spark, "review_words"))
+    tokens = lines.select(*GROUP, "line_no", F.explode(distinct_words("review")).alias("word"))
+    words = store_table(remove_stopwords(tokens, stopwords), scratch_path(spark, "review_words"))
     holding = words.groupBy(*GROUP, "word").agg(F.count(F.lit(1)).alias("holding"))
     sizes = words.join(holding, [*GROUP, "word"]).groupBy(*GROUP, "line_no").agg(
         F.count(F.lit(1)).alias("size"), F.sum("holding").alias("shared"))

@@ -20,3 +20,8 @@ def plan(df) -> str:
 def test_words_of_a_review_are_made_distinct_in_its_row(spark):
     text = spark.createDataFrame([("Good, good food 5",), (None,)], "review string")
     assert [r[0] for r in text.select(distinct_words("review")).collect()] == [["good", "food"], []]
+
+
+def test_word_sets_need_no_row_for_each_word_and_line(spark, odd):
+    t = Tables(spark, odd)
+    assert not re.search(r"keys=\[[^]]*,", plan(similarity.review_word_sets(t.reviews, t.stopwords).select(F.size("words"))))

@@ -17,6 +17,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_file_audit_counts_lines_without_a_row_for_each(spark):
+    numbers = [0, 1, 63, 64, 64, 127, 128, 5000, 5000, 5000]
+    ratings = spark.createDataFrame([("u", "m", "4", 7, "a", n) for n in numbers], RATINGS_SCHEMA)
+    audit = catalog.rating_file_audit(ratings)
+    assert [(r.n_rows, r.n_copies) for r in audit.collect()] == [(10, 3)]
+    assert not re.search(r"keys=\[[^]]*line_no", plan(audit))
+
+
 def test_words_of_a_review_are_made_distinct_in_its_row(spark):
     text = spark.createDataFrame([("Good, good food 5",), (None,)], "review string")
     assert [r[0] for r in text.select(distinct_words("review")).collect()] == [["good", "food"], []]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratelens.operators.ordered_parts import by_part, carried, earlier, in_part, ordered_parts
 from ratelens.plans import sqlparts as S
-from ratelens.plans.catalog import counted_ratings
+from ratelens.plans.catalog import counted_ratings, rating_lines_dedup
 from ratelens.sources.tables import Tables
 
 SECONDS_PER_DAY = 86400
@@ -76,7 +76,7 @@ def movie_rating_shift(ratings: DataFrame, min_count: int = 5, parts: int | None
     sides of every cut. A movie with very many ratings spans several range
     partitions. Of cuts that explain equally much the earliest counts.
     """
-    lines = timed_ratings(ratings).dropDuplicates(["source_file", "line_no"])
+    lines = rating_lines_dedup(timed_ratings(ratings).select("movie_id", "ts", "rating", "source_file", "line_no"))
     moments = ordered_parts(lines.groupBy("movie_id", "ts").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") ** 2).alias("squares"),
         F.min("rating").alias("least"), F.max("rating").alias("most")), "movie_id", ["ts"], parts)

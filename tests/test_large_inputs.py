@@ -25,6 +25,11 @@ def test_file_audit_counts_lines_without_a_row_for_each(spark):
     assert not re.search(r"keys=\[[^]]*line_no", plan(audit))
 
 
+def test_copies_are_dropped_after_lines_are_dealt_out(spark, odd):
+    reading = plan(catalog.rating_lines_dedup(Tables(spark, odd).ratings)).rpartition("Exchange")[2]
+    assert "Scan" in reading and "Aggregate" not in reading
+
+
 def test_words_of_a_review_are_made_distinct_in_its_row(spark):
     text = spark.createDataFrame([("Good, good food 5",), (None,)], "review string")
     assert [r[0] for r in text.select(distinct_words("review")).collect()] == [["good", "food"], []]

@@ -1,7 +1,7 @@
 """Approximate statistics that stay cheap for hot keys and huge inputs.
 
 Each uses a mergeable sketch that Spark aggregates partially in every task:
-HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for quantiles
+HyperLogLog for distinct counts, Greenwald-Khanna summaries for quantiles
 and the frequent-items counter summary for heavy-hitter candidates.
 """
 
@@ -15,19 +15,24 @@ from ratelens.plans.catalog import counted_ratings
 from ratelens.plans.review_words import clean_words
 from ratelens.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketch (about 6 KB of
-# registers per movie); estimates stay well inside 10% of the exact count.
-DISTINCT_RSD = 0.02
+# A distinct-count sketch has at most 2 ** DISTINCT_LOG_REGISTERS registers, which
+# gives a standard error below 2%. A movie with few raters keeps a short list instead.
+DISTINCT_LOG_REGISTERS = 12
 
 # Rank accuracy of the quantile summaries: the reported value's rank is
 # within n / QUANTILE_ACCURACY of the target, and small groups are exact.
 QUANTILE_ACCURACY = 1000
 
 
-def distinct_raters_per_movie_approx(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct raters per movie (HyperLogLog++, one pass, no per-user state)."""
+def distinct_raters_per_movie_approx(ratings: DataFrame, log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
+    """Estimated distinct raters per movie, in one pass.
+
+    Sketches grow with a movie's raters, so that a large catalogue of seldom rated
+    movies takes little memory. Users are hashed first: a sketch skips empty ids.
+    """
+    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), F.lit(log_registers))
     return (counted_ratings(ratings).groupBy("movie_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_approx")))
+            .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_users_approx")))
 
 
 def movie_rating_quantiles_approx(ratings: DataFrame,

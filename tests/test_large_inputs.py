@@ -25,6 +25,13 @@ def test_file_audit_counts_lines_without_a_row_for_each(spark):
     assert not re.search(r"keys=\[[^]]*line_no", plan(audit))
 
 
+def test_distinct_raters_use_sketches_that_grow(spark):
+    rows = [(user, "m", "4", 7, "a", n) for n, user in enumerate(["", " ", "1", "2", "2"])]
+    got = approximate.distinct_raters_per_movie_approx(spark.createDataFrame(rows, RATINGS_SCHEMA))
+    assert [tuple(r) for r in got.collect()] == [("m", 3)]
+    assert "hll_sketch" in plan(got)
+
+
 def test_copies_are_dropped_after_lines_are_dealt_out(spark, odd):
     reading = plan(catalog.rating_lines_dedup(Tables(spark, odd).ratings)).rpartition("Exchange")[2]
     assert "Scan" in reading and "Aggregate" not in reading

@@ -37,6 +37,12 @@ def test_copies_are_dropped_after_lines_are_dealt_out(spark, odd):
     assert "Scan" in reading and "Aggregate" not in reading
 
 
+def test_biases_are_read_from_stored_tables(spark, odd):
+    lines = catalog.counted_ratings(Tables(spark, odd).ratings)
+    for table in models.fit_bias_model(lines):
+        assert "Aggregate" not in plan(table) and "Scan parquet" in plan(table)
+
+
 def test_words_of_a_review_are_made_distinct_in_its_row(spark):
     text = spark.createDataFrame([("Good, good food 5",), (None,)], "review string")
     assert [r[0] for r in text.select(distinct_words("review")).collect()] == [["good", "food"], []]

@@ -51,3 +51,9 @@ def test_words_of_a_review_are_made_distinct_in_its_row(spark):
 def test_word_sets_need_no_row_for_each_word_and_line(spark, odd):
     t = Tables(spark, odd)
     assert not re.search(r"keys=\[[^]]*,", plan(similarity.review_word_sets(t.reviews, t.stopwords).select(F.size("words"))))
+
+
+def test_taste_clusters_store_what_iterations_read(spark, odd):
+    t, at = Tables(spark, odd), tempfile.mkdtemp(prefix="ratelens-model-")
+    models.user_taste_clusters(t.ratings, t.users, t.movies, f"{at}/tastes")
+    assert path_exists(spark, f"{at}/tastes/profiles")

@@ -57,3 +57,9 @@ def test_taste_clusters_store_what_iterations_read(spark, odd):
     t, at = Tables(spark, odd), tempfile.mkdtemp(prefix="ratelens-model-")
     models.user_taste_clusters(t.ratings, t.users, t.movies, f"{at}/tastes")
     assert path_exists(spark, f"{at}/tastes/profiles")
+
+
+def test_topic_model_stores_what_iterations_read(spark, odd):
+    t, at = Tables(spark, odd), tempfile.mkdtemp(prefix="ratelens-model-")
+    models.review_topic_model(t.reviews, t.stopwords, f"{at}/topics")
+    assert path_exists(spark, f"{at}/topics/documents")

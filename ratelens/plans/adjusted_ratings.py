@@ -5,7 +5,8 @@ both are fitted together by least squares, with a penalty that keeps effects of
 few ratings small. Given the movie effects, the best user effects are known, so
 only a linear system over movies is left. Conjugate gradients solve it: each step
 is one pass over the distinct (user, movie) pairs, which are stored in buckets by
-user, so that a step needs no shuffle of pairs.
+user. Only one number per movie is sent to them, so that a step needs no shuffle
+of pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ratelens.plans.catalog import counted_ratings
 from ratelens.session import reliable_checkpoint, scratch_path
 from ratelens.sources.tables import Tables
 
+SENT_MOVIES = 5_000_000  # with more movies, the planner chooses how steps and pairs meet
+
 
 class NotConverged(RuntimeError):
     """The effects were still changing after the allowed number of steps."""
@@ -51,6 +54,12 @@ def through_users(pairs: DataFrame, value) -> DataFrame:
             .groupBy("movie_id").agg(F.sum("taken").alias("taken")))
 
 
+def pairs_with_steps(pairs: DataFrame, state: DataFrame, movies: int) -> DataFrame:
+    """The stored pairs with the ``step`` of their movie, still in buckets by user."""
+    steps = state.select("movie_id", "step")
+    return pairs.join(F.broadcast(steps) if movies <= SENT_MOVIES else steps, "movie_id")
+
+
 def movie_rating_adjusted(ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-4,
                           max_steps: int = 100) -> DataFrame:
     """Per rated movie: ``adjusted_avg``, the plain ``avg_rating`` and ``n_ratings``.
@@ -70,12 +79,13 @@ def movie_rating_adjusted(ratings: DataFrame, penalty: float = 5.0, tolerance: f
         state = reliable_checkpoint(totals.join(through_users(pairs, F.col("above")), "movie_id").select(
             "movie_id", "n", "above", weight.alias("weight"), F.lit(0.0).alias("effect"),
             right.alias("residual"), (right / weight).alias("step")))
-        left, size = state.agg(F.sum(F.col("residual") ** 2), F.sum(F.col("residual") ** 2 / F.col("weight"))).first()
+        left, size, movies = state.agg(F.sum(F.col("residual") ** 2), F.sum(F.col("residual") ** 2 / F.col("weight")),
+                                       F.count(F.lit(1))).first()
         steps = 0
         while (left or 0.0) ** 0.5 > penalty * tolerance * spread:
             if steps == max_steps:
                 raise NotConverged(f"after {steps} steps, effects may still be off by {left ** 0.5 / penalty:.3g}")
-            moved = through_users(pairs.join(state.select("movie_id", "step"), "movie_id"), F.col("n") * F.col("step"))
+            moved = through_users(pairs_with_steps(pairs, state, movies), F.col("n") * F.col("step"))
             state = reliable_checkpoint(state.join(moved, "movie_id").withColumn(
                 "change", F.col("weight") * F.col("step") - F.col("taken")).drop("taken"))
             along = size / state.agg(F.sum(F.col("step") * F.col("change"))).first()[0]

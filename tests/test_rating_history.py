@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck_for, tables_dir
 from ratelens.plans import rating_history as rh
-from ratelens.plans.adjusted_ratings import NotConverged, movie_rating_adjusted
+from ratelens.plans.adjusted_ratings import NotConverged, bucketed_pairs, movie_rating_adjusted, pairs_with_steps, through_users
 from ratelens.plans.catalog import counted_ratings
+from ratelens.session import reliable_checkpoint
 from ratelens.sources.tables import RATINGS_SCHEMA, Tables
 
 JOBS = [(rh.run_user_rating_history, rh.USER_RATING_HISTORY_SQL),
@@ -68,3 +70,15 @@ def test_adjusted_means_report_missing_convergence(spark):
     assert movie_rating_adjusted(ratings.limit(0)).count() == 0
     one = spark.createDataFrame([("1", "1", "4", 1, "a", 1)] * 3, RATINGS_SCHEMA)
     assert [tuple(r) for r in movie_rating_adjusted(one).collect()] == [("1", 4.0, 4.0, 3)]
+
+
+def test_a_step_of_adjusted_means_moves_no_pairs(spark):
+    rows = [(f"u{u}", f"m{m}", str(1 + u % 5), 0, "a", u * 9 + m) for u in range(30) for m in range(9)]
+    ratings = spark.createDataFrame(rows, "user_id string, movie_id string, rating string, ts bigint, source_file string, line_no bigint")
+    name, _, _ = bucketed_pairs(ratings, 5.0)
+    pairs = spark.table(name)
+    state = reliable_checkpoint(pairs.select("movie_id").distinct().withColumn("step", F.lit(1.0)))
+    taken = through_users(pairs_with_steps(pairs, state, 9), F.col("n") * F.col("step"))
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    spark.sql(f"DROP TABLE {name}")
+    assert "hashpartitioning(movie_id" in plan and plan.count("hashpartitioning(") == 1

@@ -23,7 +23,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratelens.llm.byte_hashes import mixed, shingle_sets
@@ -33,6 +33,7 @@ from ratelens.llm.store import read_table, stored
 BANDS, BAND_ROWS = 26, 5  # a pair of similarity 0.8 shares no band once in 30,000 times, one of 0.85 in 4 million
 TASK_ROWS = 20_000  # signatures that a task compares at a time, on average
 BLOCK_SHINGLES = 4_000_000  # shingles of a block of texts, on average
+BAND_MARKS = 2 ** 26  # bits that sort out most bands of a single row before the others are joined
 LAST = 2 ** 63 - 1
 MULTIPLIERS, OFFSETS = np.random.default_rng(2).integers(1, 2 ** 63, (2, BANDS * BAND_ROWS), dtype=np.uint64)
 MULTIPLIERS = MULTIPLIERS | np.uint64(1)
@@ -185,6 +186,19 @@ def confirmed_links(words: int, percent: int, fewest: np.ndarray):
     return run
 
 
+def marked_rows(table: DataFrame, wanted: DataFrame, number: Column | str = "row") -> DataFrame:
+    """The rows of ``table`` whose ``number`` occurs in ``wanted``, without moving any of them.
+
+    The wanted numbers, 0 or more, travel as bit maps, with one bit per number.
+    """
+    marks = wanted.groupBy(F.bitmap_bucket_number(number).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    place = F.bitmap_bit_position(number).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (table.join(F.broadcast(marks), F.bitmap_bucket_number(number) == F.col("bucket"))
+            .where(F.getbit(byte, place % 8) == 1).select(*table.columns))
+
+
 def suspects(leaders: DataFrame, fewest: np.ndarray, block_rows: int) -> DataFrame:
     """``node`` and ``component`` of the rows whose signatures make them likely near duplicates.
 
@@ -195,7 +209,8 @@ def suspects(leaders: DataFrame, fewest: np.ndarray, block_rows: int) -> DataFra
     shared = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
                     .withColumn("blocks", F.ceil(F.col("rows") / block_rows).cast("int")), "shared-bands")
     tasks = (shared.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0) // TASK_ROWS + 1
-    met = (bands.join(shared, "band").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    met = (marked_rows(bands, shared, F.pmod("band", F.lit(BAND_MARKS))).join(shared, "band")
+           .withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
            .groupBy("row").agg(F.collect_list(F.struct("band", "block", "blocks")).alias("met")))
     members = (leaders.select("row", "signature").join(met, "row").select("row", "signature", F.inline("met"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -226,15 +241,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     ordered = F.struct(F.coalesce("id", F.lit(LAST)).alias("order"), "row", "id")
     classes = stored(table.groupBy(content.alias("content")).agg(F.min(ordered).alias("first")), "classes")
 
-    leaders = table.where("shingles > 0").join(classes.select(F.col("first.row").alias("row")), "row")
+    leaders = marked_rows(table.where("shingles > 0"), classes.select(F.col("first.row").alias("row")))
     fewest = fewest_matches(percent / 100, miss)
     near = suspects(leaders, fewest, block_rows).withColumnRenamed("node", "row").join(table.select("row", "shingles"), "row")
     sizes = near.groupBy("component").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / block_rows, F.sum("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    dealt = near.join(sizes, "component").select(
-        "row", "component", "blocks", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int").alias("block"))
-    # Groups of suspects grow with the corpus, so this join shuffles at every size.
-    pairs = table.join(dealt.hint("merge"), "row").select(
+    dealt = stored(near.join(sizes, "component").select(
+        "row", "component", "blocks", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int").alias("block")), "suspects")
+    # Groups of suspects grow with the corpus, so this join shuffles at every size, but only the texts of suspects.
+    pairs = marked_rows(table, dealt).join(dealt.hint("merge"), "row").select(
         "component", "row", "block", F.col("document")[text_col].cast("string").alias("text"), "signature",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     links = pairs.groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")

@@ -5,11 +5,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_rows import DOCUMENTS, documents, sentence
 from ratelens.llm.exact_duplicates import exact_duplicates, owners, without_exact_duplicates
 from ratelens.llm.line_links import linked_lines, within_edits, without_repeated_lines
-from ratelens.llm.near_duplicates import fewest_matches, near_duplicates, signed, suspects, without_near_duplicates
+from ratelens.llm.near_duplicates import fewest_matches, marked_rows, near_duplicates, signed, suspects, without_near_duplicates
 from ratelens.llm.radix_trie import RadixTrie
 from ratelens.llm.repeated_passages import without_repeated_passages
 from ratelens.llm.suffix_ranks import suffix_ranks
@@ -174,3 +175,11 @@ def test_empty_tables_give_no_rows(spark):
     empty = documents(spark)
     for operator in (exact_duplicates, near_duplicates, without_repeated_passages, linked_lines, without_repeated_lines):
         assert operator(empty).count() == 0
+
+
+def test_marked_rows_are_found_without_moving_the_table(spark):
+    table = spark.range(0, 200_000, 1, 3).select(F.monotonically_increasing_id().alias("row"), "id")
+    wanted = table.where("id % 997 = 0 or id in (1, 32767, 32768, 32769, 199999)").select("row")
+    found = marked_rows(table, wanted)
+    assert {r.id for r in found.collect()} == {*range(0, 200_000, 997), 1, 32767, 32768, 32769, 199999}
+    assert found.columns == table.columns

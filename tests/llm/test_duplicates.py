@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpus_rows import DOCUMENTS, documents, sentence
 from ratelens.llm.exact_duplicates import exact_duplicates, owners, without_exact_duplicates
-from ratelens.llm.line_links import linked_lines, within_edits, without_repeated_lines
+from ratelens.llm.line_links import linked_lines, segment_keys, within_edits, without_repeated_lines
 from ratelens.llm.near_duplicates import fewest_matches, marked_rows, near_duplicates, signed, suspects, without_near_duplicates
 from ratelens.llm.radix_trie import RadixTrie
 from ratelens.llm.repeated_passages import without_repeated_passages
@@ -158,6 +158,29 @@ def test_links_of_a_large_group_equal_brute_force(spark):
         assert len({r.class_id for r in got}) == 1
 
 
+def test_few_keys_per_line_let_all_linked_lines_meet():
+    rng = np.random.default_rng(7)
+    lines = []
+    for length in [*range(20, 45), 61, 62, 63, 64, 97, 98, 99, 100, 121, 122, 123, 300]:
+        base = bytes(rng.integers(97, 123, length).astype(np.uint8))
+        lines.append(base)
+        for _ in range(25):
+            line = bytearray(base)
+            for _ in range(2):
+                at = int(rng.integers(0, len(line)))
+                line[at:at + int(rng.integers(0, 2))] = b"xy"[:int(rng.integers(0, 2))]
+            lines.append(bytes(line))
+    lines = sorted({line for line in lines if len(line) >= 20})
+    batch = pa.RecordBatch.from_pydict({"line_id": list(range(len(lines))), "line": [line.decode() for line in lines]})
+    rows = [row for out in segment_keys(iter([batch, batch])) for row in out.to_pylist()]
+    assert len(rows) <= 8 * len(lines)
+    keys = [set() for _ in lines]
+    for row in rows:
+        keys[row["line_id"]].add(row["key"])
+    linked = [(a, b) for b in range(len(lines)) for a in range(b) if within_edits(lines[a], lines[b], 2)]
+    assert len(linked) > 2000 and all(keys[a] & keys[b] for a, b in linked)
+
+
 def test_bit_parallel_distance_equals_dynamic_programming():
     rng = np.random.default_rng(5)
     for _ in range(1500):

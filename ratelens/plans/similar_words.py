similar_words: add up a profile's length once per word

Symptom: similar_words spent most of its time building word profiles, and frequent words with long profiles cost far more than rare ones.
Evidence: The plan placed the sum for a profile's length inside the function that scales each entry, so it ran again for every entry; one stage took 412 of about 520 task seconds over 385,700 reviews.
Fix: The length is now an aggregate beside the collected profile, computed once per word.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2335 -> 1154 s, shuffle 2.64 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 96 -> 51 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7281 -> 4284 s, shuffle 7.34 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.21 GB, longest task 253 -> 80 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 2543 -> 1248 s, shuffle 2.64 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 126 -> 75 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -49,9 +49,9 @@ def word_profiles(reviews: DataFrame, min_count: int) -> DataFrame:
     weight = F.log(F.col("cnt") * everything / (F.col("total") * F.col("context_total")))
     weights = (counts.join(frequent, "word").join(totals.drop("number"), "word").join(contexts, "context")
                .select("word", "number", weight.alias("weight")).where("weight > 0"))
-    profile = weights.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("number", "weight"))).alias("profile"))
-    length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda total, item: total + item.weight * item.weight))
-    return profile.withColumn("length", length).select(
+    profile = weights.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("number", "weight"))).alias("profile"),
+                                          F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"))
+    return profile.select(
         "word", F.col("profile.number").alias("contexts"),
         F.transform("profile.weight", lambda weight: weight / F.col("length")).alias("weights"))
 

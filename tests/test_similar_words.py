@@ -26,6 +26,15 @@ def test_words_in_equal_surroundings_are_similar(spark, monkeypatch):
     assert sw.similar_words(reviews.limit(0)).count() == 0
 
 
+def test_the_length_of_a_profile_is_not_added_up_again_for_each_entry(spark):
+    reviews = spark.createDataFrame([("a b c a b d",), ("a b c a b d",), (None,), ("",)], "review string")
+    profiles = sw.word_profiles(reviews, 1)
+    assert "aggregate(" not in profiles._jdf.queryExecution().optimizedPlan().toString()
+    found = {r.word: r for r in profiles.collect()}
+    assert set(found) == {"a", "b", "c", "d"}
+    assert all(abs(sum(weight ** 2 for weight in r.weights) - 1) < 1e-12 for r in found.values())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_popular_hits_equal_reference_sql(spark, folder, tmp_path):
     path = tables_dir(folder)

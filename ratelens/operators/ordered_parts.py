movie_rating_shift: find the best cuts where the ordered lines lie

Symptom: movie_rating_shift shuffled about nine times as much as it read.
Evidence: Besides dealing out lines to drop copies, the plan shuffled every line again per movie and second, per time range, twice for running sums and twice to join cuts with their movie's totals and best cut.
Fix: Lines are put in time order right after copies are dropped; window functions give sums and movie totals in each range, which keeps only its best cuts, and a small table carries sums of movies that span several ranges.
Effect: at 1 GB of input CPU 1334 -> 1175 s, shuffle 5.03 -> 2.49 GB, spill 0.04 -> 0.02 GB, read 1.25 -> 0.97 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1310 -> 671 MB; at 6 GB of input CPU 6034 -> 5188 s, shuffle 31.32 -> 15.90 GB, spill 0.75 -> 0.90 GB, read 7.51 -> 5.89 GB, longest task 35 -> 45 s, peak JVM execution memory of a task 3593 -> 839 MB; with hot keys, at 1 GB of input CPU 1166 -> 974 s, shuffle 4.98 -> 2.47 GB, spill 0.19 -> 0.05 GB, read 1.19 -> 0.93 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 1679 -> 671 MB.

@@ -26,15 +26,15 @@ def in_part(key: str, order: list[str]) -> WindowSpec:
 
 
 def carried(per_part: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
-    """For each part that continues a key, ``values`` computed from the key's earlier parts.
+    """For each part of a key that spans several, ``values`` computed from all the key's parts.
 
     ``per_part`` has one row per key and part; ``values`` are window expressions
-    over it (``by_part``, ``earlier``). Only the first key of a part can be a
-    continued one, so the result has fewer rows than there are parts.
+    over it (``by_part``, ``earlier``). Only the first and the last key of a part
+    can go on in another one, so the result has at most two rows per part.
     """
-    first = F.row_number().over(by_part(key)) == 1
-    return (per_part.select(key, "part", first.alias("first"), *[value.alias(name) for name, value in values.items()])
-            .where(~F.col("first")).drop("first"))
+    spans = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
+    return (per_part.select(key, "part", spans.alias("spans"), *[value.alias(name) for name, value in values.items()])
+            .where("spans").drop("spans"))
 
 
 def by_part(key: str) -> WindowSpec:

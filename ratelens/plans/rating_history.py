@@ -72,40 +72,46 @@ def user_retention_by_cohort(ratings: DataFrame) -> DataFrame:
 def movie_rating_shift(ratings: DataFrame, min_count: int = 5, parts: int | None = None) -> DataFrame:
     """The time that best divides each movie's ratings into an earlier and a later level.
 
-    Lines are first added up per movie and second, then running sums give both
-    sides of every cut. A movie with very many ratings spans several range
-    partitions. Of cuts that explain equally much the earliest counts.
+    Running sums over a movie's lines in time order give both sides of every cut.
+    A movie with very many ratings spans several range partitions. Each of them
+    keeps only its best cuts, so that few rows are left to compare per movie. Of
+    cuts that explain equally much the earliest counts.
     """
-    lines = rating_lines_dedup(timed_ratings(ratings).select("movie_id", "ts", "rating", "source_file", "line_no"))
-    moments = ordered_parts(lines.groupBy("movie_id", "ts").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.sum(F.col("rating") ** 2).alias("squares"),
-        F.min("rating").alias("least"), F.max("rating").alias("most")), "movie_id", ["ts"], parts)
-    movies = moments.groupBy("movie_id").agg(
-        F.sum("n").alias("n_all"), F.sum("total").alias("total_all"), F.sum("squares").alias("squares"),
-        F.min("least").alias("least"), F.max("most").alias("most")).where(
-        (F.col("n_all") >= 2 * min_count) & (F.col("least") < F.col("most"))).drop("least", "most")
-    per_part = moments.groupBy("movie_id", "part").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    before = carried(per_part, "movie_id", {f"{name}_carried": F.sum(name).over(earlier("movie_id")) for name in ("n", "total")})
-    so_far = in_part("movie_id", ["ts"]).rowsBetween(Window.unboundedPreceding, -1)
-
-    def side(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(so_far), F.lit(0)) + F.coalesce(f"{name}_carried", F.lit(0))
+    once = rating_lines_dedup(timed_ratings(ratings).select("movie_id", "ts", "rating", "source_file", "line_no"))
+    lines = ordered_parts(once.select("movie_id", "ts", "rating").where(F.col("movie_id").isNotNull()), "movie_id", ["ts"], parts)
+    totals = {"n": F.count(F.lit(1)), "total": F.sum("rating"), "squares": F.sum(F.col("rating") ** 2),
+              "least": F.min("rating"), "most": F.max("rating")}
+    merged = {"n": F.sum("n"), "total": F.sum("total"), "squares": F.sum("squares"), "least": F.min("least"), "most": F.max("most")}
+    movie, movie_in_part, in_order = Window.partitionBy("movie_id"), Window.partitionBy("part", "movie_id"), in_part("movie_id", ["ts"])
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    per_part = lines.groupBy("movie_id", "part").agg(*[value.alias(name) for name, value in totals.items()])
+    across = carried(per_part, "movie_id", {f"{name}_carried": F.sum(name).over(earlier("movie_id")) for name in ("n", "total")}
+                     | {f"{name}_across": value.over(movie) for name, value in merged.items()})
+    moments = lines.select(
+        "movie_id", "part", "ts", F.lag("ts").over(in_order).alias("ts_before"),
+        *[totals[name].over(so_far).alias(f"{name}_so_far") for name in ("n", "total")],
+        *[value.over(whole).alias(f"{name}_in_part") for name, value in totals.items()]
+    ).where(~F.col("ts").eqNullSafe(F.col("ts_before")))
+    sides = moments.join(F.broadcast(across), ["movie_id", "part"], "left").select(
+        "movie_id", "part", "ts",
+        *[(F.coalesce(f"{name}_so_far", F.lit(0)) + F.coalesce(f"{name}_carried", F.lit(0))).alias(f"{name}_before") for name in ("n", "total")],
+        *[F.coalesce(f"{name}_across", f"{name}_in_part").alias(f"{name}_all") for name in totals])
 
     mean, left, right = F.col("total_all") / F.col("n_all"), F.col("avg_before"), F.col("avg_after")
     explained = ((F.col("n_before") * (left - mean) ** 2 + F.col("n_after") * (right - mean) ** 2)
-                 / (F.col("squares") - F.col("total_all") * mean))
-    cuts = (moments.join(F.broadcast(before), ["movie_id", "part"], "left")
-            .select("movie_id", "ts", side("n").alias("n_before"), side("total").alias("total_before"))
-            .join(movies, "movie_id").withColumn("n_after", F.col("n_all") - F.col("n_before"))
-            .where((F.col("n_before") >= min_count) & (F.col("n_after") >= min_count))
+                 / (F.col("squares_all") - F.col("total_all") * mean))
+    cuts = (sides.withColumn("n_after", F.col("n_all") - F.col("n_before"))
+            .where((F.col("n_before") >= min_count) & (F.col("n_after") >= min_count) & (F.col("least_all") < F.col("most_all")))
             .withColumn("avg_before", F.col("total_before") / F.col("n_before"))
             .withColumn("avg_after", (F.col("total_all") - F.col("total_before")) / F.col("n_after"))
-            .select("movie_id", F.col("ts").alias("shifted_at"), "n_before", "avg_before", "n_after", "avg_after",
+            .select("movie_id", "part", F.col("ts").alias("shifted_at"), "n_before", "avg_before", "n_after", "avg_after",
                     explained.alias("explained")))
-    best = cuts.groupBy("movie_id").agg(F.max("explained").alias("most"))
-    row = F.struct(*cuts.columns[1:])
-    return (cuts.join(best, "movie_id").where(F.col("explained") >= F.col("most") - EQUAL_CUTS)
-            .groupBy("movie_id").agg(F.min(row).alias("cut")).select("movie_id", "cut.*"))
+    for group in (movie_in_part, movie):
+        cuts = cuts.withColumn("best", F.max("explained").over(group)).where(F.col("explained") >= F.col("best") - EQUAL_CUTS)
+    row = F.struct("shifted_at", "n_before", "avg_before", "n_after", "avg_after", "explained")
+    return cuts.groupBy("movie_id").agg(F.min(row).alias("cut")).select("movie_id", "cut.*")
 
 
 def run_user_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:

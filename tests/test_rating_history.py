@@ -39,6 +39,24 @@ def test_an_active_user_spans_parts(spark, tmp_path):
         assert_same_rows(rh.movie_rating_shift(ratings, parts=parts), con, rh.MOVIE_RATING_SHIFT_SQL, digits=7)
 
 
+def test_shifts_of_odd_movies(spark):
+    """A movie without an id, one rated the same throughout and one rated in a single second have no shift."""
+    levels = [1, 1, 1, 1, 1, 5, 5, 5, 5, 5]
+    rows = [("u", movie, str(value), 0 if movie == "once" else at, str(movie), at)
+            for movie in ("shifts", None, "once") for at, value in enumerate(levels)]
+    rows += [("u", "even", "3", at, "even", at) for at in range(12)] + rows[:4] * 3
+    ratings = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    for parts in (1, 9):
+        assert [tuple(r) for r in rh.movie_rating_shift(ratings, parts=parts).collect()] == [("shifts", 5, 5, 1.0, 5, 5.0, 1.0)]
+    assert rh.movie_rating_shift(ratings.limit(0)).count() == 0
+
+
+def test_shifts_are_found_where_the_ordered_lines_lie(spark):
+    ratings = Tables(spark, tables_dir("odd")).ratings
+    plan = rh.movie_rating_shift(ratings, parts=4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("Exchange hashpartitioning(part") == 1
+
+
 def effects_solved_densely(rows, penalty: float) -> dict[str, float]:
     users, movies = (sorted({row[at] for row in rows}) for at in (0, 1))
     design = np.zeros((len(rows), len(users) + len(movies)))

similar_words: count neighbouring words once for both directions

Symptom: similar_words shuffled each pair of neighbouring words twice before building any profile.
Evidence: Pairs were counted in reading order, then listed in both directions and counted again, which put 17.2 million rows through a second shuffle over 385,700 reviews.
Fix: Two words are counted together in either order with one shuffle, and the count is then listed for each of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2335 -> 1154 s, shuffle 2.64 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 96 -> 51 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 7281 -> 4284 s, shuffle 7.34 -> 5.27 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.21 GB, longest task 253 -> 80 s, peak JVM execution memory of a task 604 -> 369 MB; with hot keys, at 1 GB of input CPU 2543 -> 1248 s, shuffle 2.64 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.17 GB, longest task 126 -> 75 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -25,15 +25,24 @@ TILE_CONTEXTS = 4096  # columns of a tile that are filled in at a time
 
 
 def neighbour_counts(reviews: DataFrame) -> DataFrame:
-    """(word, context, cnt): how often ``context`` stands within ``REACH`` places of ``word``; stop words stay."""
+    """(word, context, cnt): how often ``context`` stands within ``REACH`` places of ``word``; stop words stay.
+
+    Being neighbours goes both ways, so two words are counted together once, in
+    either order, and then listed for each of them.
+    """
     words = reviews.select(text_words("review").alias("words"))
     pairs = F.concat(*[F.arrays_zip(
         F.slice("words", F.lit(1), F.greatest(F.size("words") - away, F.lit(0))).alias("word"),
         F.slice("words", F.lit(1 + away), F.greatest(F.size("words") - away, F.lit(0))).alias("context"))
         for away in range(1, REACH + 1)])
-    ahead = words.select(F.explode(pairs).alias("pair")).groupBy("pair.word", "pair.context").agg(F.count(F.lit(1)).alias("cnt"))
-    behind = ahead.select(F.col("context").alias("word"), F.col("word").alias("context"), "cnt")
-    return ahead.unionByName(behind).groupBy("word", "context").agg(F.sum("cnt").alias("cnt"))
+    together = (words.select(F.explode(pairs).alias("pair"))
+                .groupBy(F.least("pair.word", "pair.context").alias("a"), F.greatest("pair.word", "pair.context").alias("b"))
+                .agg(F.count(F.lit(1)).alias("cnt")))
+    one_way, other_way = (F.struct(F.col(word).alias("word"), F.col(context).alias("context")) for word, context in ("ab", "ba"))
+    alike = F.col("a") == F.col("b")
+    return together.select(
+        F.explode(F.when(alike, F.array(one_way)).otherwise(F.array(one_way, other_way))).alias("pair"),
+        F.when(alike, 2 * F.col("cnt")).otherwise(F.col("cnt")).alias("cnt")).select("pair.word", "pair.context", "cnt")
 
 
 def word_profiles(reviews: DataFrame, min_count: int) -> DataFrame:

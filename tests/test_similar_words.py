@@ -26,6 +26,13 @@ def test_words_in_equal_surroundings_are_similar(spark, monkeypatch):
     assert sw.similar_words(reviews.limit(0)).count() == 0
 
 
+def test_neighbours_are_counted_both_ways_after_one_shuffle(spark):
+    reviews = spark.createDataFrame([("b a a",), ("A b",), ("c",), ("",), (None,)], "review string")
+    counts = sw.neighbour_counts(reviews)
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", "a", 2), ("a", "b", 3), ("b", "a", 3)]
+
+
 def test_the_length_of_a_profile_is_not_added_up_again_for_each_entry(spark):
     reviews = spark.createDataFrame([("a b c a b d",), ("a b c a b d",), (None,), ("",)], "review string")
     profiles = sw.word_profiles(reviews, 1)
